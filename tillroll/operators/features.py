@@ -11,6 +11,7 @@ Money is summed exactly in micro-pounds (see ``tillroll.functions.numeric``).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,20 +89,25 @@ def rfm_table(tx: DataFrame) -> DataFrame:
     return rfm_from_aggregates(customer_aggregates(tx)).select(*RFM_COLUMNS)
 
 
-def recency_quintile_edges(rfm: DataFrame, quantiles=RECENCY_QUANTILES) -> list[float]:
-    """The inner quintile edges of recency, linearly interpolated, exactly.
+def recency_edges_and_count(rfm: DataFrame, quantiles=RECENCY_QUANTILES
+                            ) -> tuple[list[float], int]:
+    """The inner quintile edges of recency (linearly interpolated, exact) and the row count.
 
     Recency is a whole number of days, so the exact percentile buffer holds at
     most one entry per day of trading history, however many customers there
     are. Raises ``RepeatedEdgesError`` if two edges coincide.
     """
-    row = rfm.agg(F.percentile(F.col("recency").cast("double"), list(quantiles)).alias("e")
-                  ).first()
+    row = rfm.agg(F.percentile(F.col("recency").cast("double"), list(quantiles)).alias("e"),
+                  F.count(F.lit(1)).alias("n")).first()
     edges = list(row["e"]) if row and row["e"] is not None else []
     if len(set(edges)) != len(edges):
         raise RepeatedEdgesError(
             f"recency quintile edges repeat ({edges}); the recency score is undefined")
-    return edges
+    return edges, (row["n"] if row else 0)
+
+
+def recency_quintile_edges(rfm: DataFrame, quantiles=RECENCY_QUANTILES) -> list[float]:
+    return recency_edges_and_count(rfm, quantiles)[0]
 
 
 def edges_frame(spark, edges: list[float]) -> DataFrame:
@@ -128,13 +134,17 @@ def customer_features(tx: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     count bins of the global rank by (value, customer_id); they come from the
     distributed exact rank in ``tillroll.operators.ranking``.
     """
-    agg = customer_aggregates(tx).checkpoint(eager=True)
-    rfm = rfm_from_aggregates(agg).withColumn(
-        "avg_order_value", mean_micros_round_2dp(F.col("spend_micros"), F.col("lines")))
-    edges = recency_quintile_edges(rfm)
-    n = agg.count()
-    scored = rfm.withColumn("r_score", recency_score(edges))
-    scored = global_rank(scored, ["frequency", "customer_id"], "_f_rank")
+    # Cached, not checkpointed: recomputing it after a lost executor gives the same
+    # rows, and the first ranking pass below checkpoints everything derived from it.
+    agg = customer_aggregates(tx).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rfm = rfm_from_aggregates(agg).withColumn(
+            "avg_order_value", mean_micros_round_2dp(F.col("spend_micros"), F.col("lines")))
+        edges, n = recency_edges_and_count(rfm)
+        scored = rfm.withColumn("r_score", recency_score(edges))
+        scored = global_rank(scored, ["frequency", "customer_id"], "_f_rank")
+    finally:
+        agg.unpersist()
     scored = global_rank(scored, ["monetary", "customer_id"], "_m_rank")
     n_col = F.lit(n).cast("bigint")
     scored = (scored

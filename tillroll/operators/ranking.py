@@ -24,7 +24,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import ensure_checkpoint_dir, shuffle_partitions
+from tillroll.session import ensure_checkpoint_dir, materialize
 
 _LOW_BITS = 33
 
@@ -43,10 +43,12 @@ def global_rank(df: DataFrame, order: Sequence[str | Column], rank_col: str = "r
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = num_partitions or shuffle_partitions(spark)
     cols = _as_columns(order)
-    laid_out = df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols).checkpoint(
-        eager=True)
+    # Without a fixed count the range exchange uses spark.sql.shuffle.partitions and
+    # adaptive execution coalesces it to the advisory partition size.
+    ranged = (df.repartitionByRange(num_partitions, *cols) if num_partitions
+              else df.repartitionByRange(*cols))
+    laid_out = materialize(ranged.sortWithinPartitions(*cols))
     counts = (laid_out.groupBy(F.spark_partition_id().alias("pid")).count()
               .collect())
     sizes = {row["pid"]: row["count"] for row in counts}

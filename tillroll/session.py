@@ -14,7 +14,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_local_session(cores: int = 8, shuffle_partitions: int | None = None,
@@ -74,5 +75,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+
+    A reliable checkpoint writes its files in a second pass over the data; the
+    data is kept in memory (spilling to disk) between the two passes so it is not
+    recomputed, then released. The result reads the checkpoint files, with the
+    same partitions in the same order, and survives the loss of any executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
