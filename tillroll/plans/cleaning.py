@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, features, profiling
-from tillroll.sources import tables
+from tillroll.sources import export_files, tables
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +105,13 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> CleaningRe
         duplicates=profiling.duplicate_count(raw),
         audit=cleaning.cleaning_audit(raw),
     )
+
+
+def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw CSV export files parsed into typed invoice lines, one row per record."""
+    return export_files.parse_exports(tables.read_retail_exports(spark, data_dir))
+
+
+def clean_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines with line totals from the parsed export files."""
+    return export_files.clean_export_lines(ingest_export_files(spark, data_dir))
