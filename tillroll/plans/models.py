@@ -74,22 +74,25 @@ class Segmentation:
     model: object
 
 
+def fit_segmentation_on(features: DataFrame, k: int = 4, n_init: int = 10,
+                        seed: int = 42) -> Segmentation:
+    """Scaler statistics and the best of ``n_init`` k-means fits on customer features."""
+    rfm = features.select("customer_id", "recency", "frequency", "monetary")
+    z, stats = segmentation.scaled_rfm(rfm)
+    best = segmentation.fit_kmeans_multi(z, ks=(k,), n_init=n_init, seed=seed)[k]
+    centres = segmentation.order_centres_by_recency(best.centres)
+    return Segmentation(stats, centres, best.cost, best.model)
+
+
 def fitted_segmentation(spark: SparkSession, data_dir: str, k: int = 4, n_init: int = 10,
                         seed: int = 42) -> Segmentation:
-    def build():
-        rfm = customer_table(spark, data_dir).select("customer_id", "recency", "frequency",
-                                                      "monetary")
-        z, stats = segmentation.scaled_rfm(rfm)
-        best = segmentation.fit_kmeans_multi(z, ks=(k,), n_init=n_init, seed=seed)[k]
-        centres = segmentation.order_centres_by_recency(best.centres)
-        return Segmentation(stats, centres, best.cost, best.model)
-    return _memo(spark, ("kmeans", data_dir, k, n_init, seed), build)
+    return _memo(spark, ("kmeans", data_dir, k, n_init, seed),
+                 lambda: fit_segmentation_on(customer_table(spark, data_dir), k, n_init, seed))
 
 
-def segmented(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_on(features: DataFrame, seg: Segmentation) -> DataFrame:
     """Features plus logs, z values, cluster, centre and segment name."""
-    seg = fitted_segmentation(spark, data_dir)
-    feats = customer_table(spark, data_dir)
+    feats = features
     z = segmentation.standardize(segmentation.log_features(feats), seg.stats)
     assigned = segmentation.assign_nearest(z, seg.centres)
     centre = F.element_at(F.array(*[F.array(*[F.lit(float(v)) for v in c])
@@ -100,6 +103,10 @@ def segmented(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.assign_segments(assigned, names)
 
 
+def segmented(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segment_on(customer_table(spark, data_dir), fitted_segmentation(spark, data_dir))
+
+
 def fit_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-cluster k-means (best of ten starts): cluster and centre per customer."""
     return segmented(spark, data_dir).select("customer_id", "cluster",
@@ -148,16 +155,19 @@ class ChurnFit:
     model_path: str
 
 
+def fit_churn_on(split: DataFrame, model_dir: str) -> ChurnFit:
+    """Boosted trees on the train rows of a split customer table; the model is saved."""
+    counts = {r["split"]: r["n"] for r in split.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    train = split.where(F.col("split") == "train")
+    model = churn.fit_churn_model(train, rows=counts.get("train", 0))
+    path = churn.save_model(model, f"{model_dir}/churn_model")
+    return ChurnFit(model, counts.get("train", 0), counts.get("test", 0), path)
+
+
 def trained_churn_model(spark: SparkSession, data_dir: str) -> ChurnFit:
-    def build():
-        split = split_matrix(spark, data_dir)
-        counts = {r["split"]: r["n"] for r in split.groupBy("split").agg(
-            F.count(F.lit(1)).alias("n")).collect()}
-        train = split.where(F.col("split") == "train")
-        model = churn.fit_churn_model(train, rows=counts.get("train", 0))
-        path = churn.save_model(model, f"{work_dir(spark, 'models')}/churn_model")
-        return ChurnFit(model, counts.get("train", 0), counts.get("test", 0), path)
-    return _memo(spark, ("gbt", data_dir), build)
+    return _memo(spark, ("gbt", data_dir), lambda: fit_churn_on(
+        split_matrix(spark, data_dir), work_dir(spark, "models")))
 
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,15 +254,21 @@ class SavedModels:
 
 def save_models(spark: SparkSession, data_dir: str, folder: str) -> SavedModels:
     """Scaler statistics, k-means model, segment names and churn model under ``folder``."""
-    seg = fitted_segmentation(spark, data_dir)
-    fit = trained_churn_model(spark, data_dir)
+    return save_fitted_models(spark, fitted_segmentation(spark, data_dir),
+                              trained_churn_model(spark, data_dir),
+                              segmented(spark, data_dir), folder)
+
+
+def save_fitted_models(spark: SparkSession, seg: Segmentation, fit: ChurnFit,
+                       segmented_customers: DataFrame, folder: str) -> SavedModels:
+    """Persist fitted models: statistics and names as Parquet, models in MLlib format."""
     scaler_path = tables.write_table(seg.stats.to_frame(spark), f"{folder}/scaler_statistics")
     centres = spark.createDataFrame(
         [(i, *map(float, c)) for i, c in enumerate(seg.centres)],
         "cluster int, c_recency double, c_frequency double, c_monetary double")
     kmeans_path = tables.write_table(centres, f"{folder}/kmeans_centres")
     seg.model.write().overwrite().save(f"{folder}/kmeans_model")
-    names = segmentation.name_clusters(segmented(spark, data_dir))
+    names = segmentation.name_clusters(segmented_customers)
     names_path = tables.write_table(names, f"{folder}/segment_names")
     churn_path = churn.save_model(fit.model, f"{folder}/churn_model")
     return SavedModels(folder, scaler_path, kmeans_path, names_path, churn_path)
