@@ -65,8 +65,12 @@ def rule_failed(prefix: str = CANCELLATION_PREFIX) -> Column:
     )
 
 
+# The filters below state the rules in forms the Parquet reader can apply
+# (a null comparison drops the row in a WHERE, as the rules require), so row
+# groups that cannot pass are skipped at the scan.
+
 def drop_cancellations(df: DataFrame, prefix: str = CANCELLATION_PREFIX) -> DataFrame:
-    return df.where(~is_cancellation(prefix))
+    return df.where(F.col("invoice").isNull() | ~F.col("invoice").startswith(prefix))
 
 
 def drop_missing_customer(df: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def drop_missing_customer(df: DataFrame) -> DataFrame:
 
 
 def drop_non_positive(df: DataFrame) -> DataFrame:
-    return df.where(is_positive())
+    return df.where((F.col("quantity") > 0) & (F.col("price") > 0) & ~F.isnan(F.col("price")))
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
