@@ -117,7 +117,7 @@ def risk_kpis(scored: DataFrame) -> DataFrame:
     for b in BAND_ORDER:
         c = F.count_if(F.col("churn_risk") == b)
         cols += [c.cast("bigint").alias(f"{b.lower()}_count"),
-                 (c.cast("double") * F.lit(100.0) / n).alias(f"{b.lower()}_pct")]
+                 F.try_divide(c.cast("double") * F.lit(100.0), n).alias(f"{b.lower()}_pct")]
     return scored.agg(*cols, F.avg("churn_probability").alias("mean_probability"))
 
 

@@ -131,15 +131,21 @@ def kmeans_vectors(z: DataFrame) -> DataFrame:
 
 def fit_kmeans_multi(z: DataFrame, ks=(4,), n_init: int = 10, seed: int = 42,
                      max_iter: int = 300, tol: float = 0.0,
-                     parallelism: int = 4) -> dict[int, KMeansFit]:
+                     parallelism: int = 8, rows_per_partition: int = 200_000
+                     ) -> dict[int, KMeansFit]:
     """Best of ``n_init`` seeded k-means|| starts for each k, by within-cluster cost.
 
-    The vectors are cached once and the starts run as concurrent Spark jobs.
-    ``tol=0`` runs Lloyd iterations until no centre moves (or ``max_iter``), so
-    each centre is the mean of its members. Starts that leave a cluster empty
-    are discarded.
+    The vectors are cached once, in about one partition per
+    ``rows_per_partition`` customers so each Lloyd round is a job of a few
+    well-filled tasks, and the starts run as concurrent Spark jobs. ``tol=0``
+    runs Lloyd iterations until no centre moves (or ``max_iter``), so each
+    centre is the mean of its members. Starts that leave a cluster empty are
+    discarded.
     """
-    vectors = kmeans_vectors(z).cache()
+    n = z.count()
+    parts = max(1, min(int(z.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")),
+                       -(-n // rows_per_partition)))
+    vectors = kmeans_vectors(z).repartition(parts).cache()
     try:
         jobs = [(k, seed + i) for k in ks for i in range(n_init)]
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
