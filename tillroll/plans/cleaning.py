@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, features, profiling
+from tillroll.reporting import report
+from tillroll.session import work_dir
 from tillroll.sources import export_files, tables
 
 
@@ -23,8 +25,10 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw invoice lines to typed, filtered, de-duplicated lines with line totals."""
-    return clean_lines(spark, data_dir)
+    """The cleaning job: profiles and audit reported, clean lines and revenue per day
+    written under a fresh output folder; returns the written clean lines table."""
+    result = run_cleaning(spark, data_dir, work_dir(spark, "cleaning"), log_reports=True)
+    return spark.read.parquet(result.clean_path)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,19 +86,28 @@ class CleaningResult:
     audit: DataFrame
 
 
-def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> CleaningResult:
+def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str,
+                 log_reports: bool = False) -> CleaningResult:
     """The whole cleaning job.
 
     Profiles the raw lines, reports what each rule removes, writes the clean
     lines table (replacing the previous one) in ascending sale time, and writes
     revenue per day. An unparseable sale time fails the job before anything
-    is written.
+    is written. With ``log_reports`` the profiles and the audit are logged.
     """
     raw = raw_lines(spark, data_dir)
+    if log_reports:
+        report("raw column overview", profiling.table_overview(raw))
+        report("raw missing values", profiling.missing_report(raw))
+        report("raw duplicate rows", profiling.duplicate_count(raw))
+        report("rows removed by each cleaning rule", cleaning.cleaning_audit(raw))
     clean = cleaning.clean_transactions(raw)
     clean_path = tables.write_table(clean, f"{out_dir}/clean_lines",
                                     sort_by=["invoice_date"])
     written = spark.read.parquet(clean_path)
+    if log_reports:
+        report("clean lines summary", features.transaction_summary(written))
+        report("missing values after cleaning", profiling.residual_nulls(written))
     revenue_path = tables.write_table(features.daily_revenue(written),
                                       f"{out_dir}/daily_revenue", sort_by=["day"])
     return CleaningResult(

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillroll.operators import features as feat
 from tillroll.operators import profiling
 from tillroll.plans.cleaning import clean_lines
+from tillroll.reporting import report
+from tillroll.session import work_dir
 from tillroll.sources import tables
 
 RFM_METRICS = ["recency", "frequency", "monetary"]
@@ -46,17 +48,30 @@ def rfm_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.histogram(rfm_table(spark, data_dir), RFM_METRICS, bins=50)
 
 
-def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer: RFM, quintile scores, churn label and three measures."""
     return feat.customer_features(clean_lines(spark, data_dir))
 
 
+def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature job: writes the customer feature table under a fresh output folder,
+    reports statistics, score range and churn balance, and returns the written table."""
+    out = work_dir(spark, "features")
+    path = tables.write_table(customer_features(spark, data_dir), f"{out}/customer_features")
+    written = spark.read.parquet(path)
+    report("feature statistics", profiling.describe_numeric(written, RFM_METRICS,
+                                                            "customer_id"))
+    report("rfm score range", feat.rfm_score_range(written))
+    report("churn balance", feat.churn_summary(written))
+    return written
+
+
 def churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.churn_summary(build_customer_features(spark, data_dir))
+    return feat.churn_summary(customer_features(spark, data_dir))
 
 
 def rfm_score_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.rfm_score_range(build_customer_features(spark, data_dir))
+    return feat.rfm_score_range(customer_features(spark, data_dir))
 
 
 def frequency_spend_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +95,8 @@ class FeatureResult:
     churn_balance: DataFrame
 
 
-def run_features(spark: SparkSession, clean_path: str, out_dir: str) -> FeatureResult:
+def run_features(spark: SparkSession, clean_path: str, out_dir: str,
+                 log_reports: bool = False) -> FeatureResult:
     """The whole feature job over a written clean lines table.
 
     Fails with ``RepeatedEdgesError`` before writing anything if recency
@@ -91,12 +107,17 @@ def run_features(spark: SparkSession, clean_path: str, out_dir: str) -> FeatureR
     features = feat.customer_features(clean)
     path = tables.write_table(features, f"{out_dir}/customer_features")
     written = spark.read.parquet(path)
-    return FeatureResult(
+    result = FeatureResult(
         features_path=path,
         statistics=profiling.describe_numeric(written, RFM_METRICS, "customer_id"),
         score_range=feat.rfm_score_range(written),
         churn_balance=feat.churn_summary(written),
     )
+    if log_reports:
+        report("feature statistics", result.statistics)
+        report("rfm score range", result.score_range)
+        report("churn balance", result.churn_balance)
+    return result
 
 
 def features_from_table(spark: SparkSession, path: str) -> DataFrame:

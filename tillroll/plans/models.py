@@ -18,6 +18,7 @@ from tillroll.operators import attribution, churn, metrics, segmentation
 from tillroll.operators.features import customer_features
 from tillroll.plans.cleaning import clean_lines
 from tillroll.plans.features import rfm_table
+from tillroll.reporting import report
 from tillroll.session import materialize, work_dir
 from tillroll.sources import tables
 
@@ -193,10 +194,12 @@ def holdout_classification_report(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rounded churn probability and risk band for every customer."""
+    """Rounded churn probability and risk band for every customer, written as a table."""
     fit = trained_churn_model(spark, data_dir)
-    scored = churn.score_customers(fit.model, customer_table(spark, data_dir))
-    return scored.select("customer_id", "churned", "churn_probability", "churn_risk")
+    scored = churn.score_customers(fit.model, customer_table(spark, data_dir)).select(
+        "customer_id", "churned", "churn_probability", "churn_risk")
+    path = tables.write_table(scored, f"{work_dir(spark, 'scores')}/customer_scores")
+    return spark.read.parquet(path)
 
 
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,8 +242,23 @@ SCORED_COLUMNS = ["customer_id", "recency", "frequency", "monetary", "r_score",
 
 
 def train_segment_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole model stage: segments, churn model, scores and bands for every customer."""
-    return scored_customers(spark, data_dir)
+    """The model job: segments, churn model, scores and bands for every customer.
+
+    Saves the scaler statistics, k-means model, segment names and churn model,
+    writes the scored table, and reports hold-out quality, the classification
+    report, feature attributions, the elbow curve and the cluster profile.
+    Returns the written scored table.
+    """
+    out = work_dir(spark, "model-job")
+    save_models(spark, data_dir, f"{out}/models")
+    path = tables.write_table(scored_customers(spark, data_dir), f"{out}/scored_customers")
+    written = spark.read.parquet(path)
+    report("hold-out quality", train_churn_model(spark, data_dir))
+    report("hold-out classification report", holdout_classification_report(spark, data_dir))
+    report("churn attributions", attribution_importance(spark, data_dir))
+    report("elbow curve", kmeans_elbow(spark, data_dir))
+    report("cluster profile", segmentation.cluster_summary(written))
+    return written
 
 
 @dataclass
