@@ -135,16 +135,26 @@ def customer_features(tx: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     distributed exact rank in ``tillroll.operators.ranking``.
     """
     # Cached, not checkpointed: recomputing it after a lost executor gives the same
-    # rows, and the first ranking pass below checkpoints everything derived from it.
+    # rows, and the first ranking pass checkpoints everything derived from it.
     agg = customer_aggregates(tx).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rfm = rfm_from_aggregates(agg).withColumn(
-            "avg_order_value", mean_micros_round_2dp(F.col("spend_micros"), F.col("lines")))
-        edges, n = recency_edges_and_count(rfm)
-        scored = rfm.withColumn("r_score", recency_score(edges))
-        scored = global_rank(scored, ["frequency", "customer_id"], "_f_rank")
+        return features_from_aggregates(agg, churn_days)
     finally:
         agg.unpersist()
+
+
+def features_from_aggregates(agg: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
+    """Features from per-customer aggregates (last_purchase, frequency, spend_micros,
+    lines, unique_products, unique_countries), however those were accumulated.
+
+    Runs the first ranking pass before returning, so ``agg`` may be released
+    afterwards.
+    """
+    rfm = rfm_from_aggregates(agg).withColumn(
+        "avg_order_value", mean_micros_round_2dp(F.col("spend_micros"), F.col("lines")))
+    edges, n = recency_edges_and_count(rfm)
+    scored = rfm.withColumn("r_score", recency_score(edges))
+    scored = global_rank(scored, ["frequency", "customer_id"], "_f_rank")
     scored = global_rank(scored, ["monetary", "customer_id"], "_m_rank")
     n_col = F.lit(n).cast("bigint")
     scored = (scored

@@ -18,13 +18,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.numeric import line_total_micros, micros_to_double
 from tillroll.operators import churn, cleaning
-from tillroll.operators.features import customer_features
+from tillroll.operators.features import features_from_aggregates
 from tillroll.sources.tables import RAW_LINE_SCHEMA
 from tillroll.streaming import versioned
 
@@ -122,34 +123,90 @@ def read_daily_revenue(spark: SparkSession, revenue_table: str) -> DataFrame:
     return current.select("day", micros_to_double(F.col("micros")).alias("revenue"))
 
 
-def stream_customer_features(spark: SparkSession, paths: StreamPaths, clean_table: str,
-                             features_table: str, changes_table: str,
+# Kinds of distinct (customer, value) pairs behind the three distinct counts.
+_PAIR_KINDS = {"invoice": "frequency", "stock_code": "unique_products",
+               "country": "unique_countries"}
+
+
+def _batch_pairs(batch: DataFrame) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(col).alias("kind"), F.col(col).alias("value"))
+                      for col in _PAIR_KINDS])
+    return (batch.select("customer_id", F.explode(pairs).alias("_p"))
+            .select("customer_id", "_p.kind", "_p.value")
+            .where(F.col("value").isNotNull()).distinct())
+
+
+def _merge_partials(previous: DataFrame | None, batch: DataFrame, new_pairs: DataFrame
+                    ) -> DataFrame:
+    """Per-customer aggregates after this batch: max sale time, exact spend, lines,
+    and distinct counts raised by the pairs never seen before."""
+    lines = batch.groupBy("customer_id").agg(
+        F.max("invoice_date").alias("last_purchase"),
+        F.sum(line_total_micros(F.col("quantity"), F.col("price"))).alias("spend_micros"),
+        F.count(F.lit(1)).alias("lines"))
+    counts = new_pairs.groupBy("customer_id").agg(
+        *[F.count_if(F.col("kind") == kind).alias(name) for kind, name in _PAIR_KINDS.items()])
+    added = lines.join(counts, "customer_id", "full")
+    cols = ["last_purchase", "spend_micros", "lines", *_PAIR_KINDS.values()]
+    if previous is None:
+        return added.select("customer_id", *[
+            F.coalesce(F.col(c), F.lit(0)).alias(c) if c != "last_purchase" else F.col(c)
+            for c in cols])
+    a, p = added.alias("a"), previous.alias("p")
+    merged = p.join(a, F.col("p.customer_id") == F.col("a.customer_id"), "full")
+    out = [F.coalesce(F.col("p.customer_id"), F.col("a.customer_id")).alias("customer_id"),
+           F.greatest(F.col("p.last_purchase"), F.col("a.last_purchase")).alias("last_purchase")]
+    for c in cols[1:]:
+        out.append((F.coalesce(F.col(f"p.{c}"), F.lit(0))
+                    + F.coalesce(F.col(f"a.{c}"), F.lit(0))).alias(c))
+    return merged.select(*out)
+
+
+def stream_customer_features(spark: SparkSession, paths: StreamPaths, partials_table: str,
+                             pairs_table: str, features_table: str, changes_table: str,
                              max_files_per_trigger: int = 1) -> None:
     """Keep the customer feature table current, upserting customers by id.
 
-    Each micro-batch appends its new distinct clean lines to ``clean_table``
-    (one folder per batch id, so a replay overwrites its own folder), recomputes
-    the features over all clean lines - recency, scores and labels depend on
-    every customer and on the latest sale - and upserts the rows that changed.
-    The changed rows of each batch are also appended to ``changes_table``, a
-    change feed for downstream re-scoring.
+    Each micro-batch of new distinct clean lines is folded into per-customer
+    partial aggregates: the latest sale time and exact spend and line count
+    merge directly; the three distinct counts grow by the (customer, invoice),
+    (customer, product) and (customer, country) pairs not seen in earlier
+    batches, kept in an append-only pair table. The features are then derived
+    from the partials - recency, scores and labels depend on every customer and
+    on the latest sale, so rows of customers without new lines may change - and
+    the changed rows are upserted and appended to ``changes_table``, a change
+    feed for re-scoring. A replayed batch rewrites its own outputs from the
+    state committed before it, so restarts neither lose nor double-count lines.
     """
     clean = clean_line_stream(raw_line_stream(spark, paths.landing, max_files_per_trigger))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{clean_table}/batch_id={batch_id}")
-        lines = s.read.parquet(clean_table).where(F.col("batch_id") <= batch_id)
-        fresh = customer_features(lines.select(*cleaning.CLEAN_COLUMNS))
+        batch = batch.persist()
+        try:
+            pairs = _batch_pairs(batch)
+            try:
+                seen = s.read.parquet(pairs_table).where(F.col("batch_id") < batch_id)
+                pairs = pairs.join(seen.select("customer_id", "kind", "value"),
+                                   ["customer_id", "kind", "value"], "left_anti")
+            except AnalysisException:
+                pass
+            pairs.write.mode("overwrite").parquet(f"{pairs_table}/batch_id={batch_id}")
+            new_pairs = s.read.parquet(f"{pairs_table}/batch_id={batch_id}")
+            previous_partials = versioned.read_latest(s, partials_table, before=batch_id)
+            partials = _merge_partials(previous_partials, batch, new_pairs)
+            versioned.commit_version(partials, partials_table, batch_id)
+        finally:
+            batch.unpersist()
+        fresh = features_from_aggregates(
+            versioned.read_latest(s, partials_table, before=batch_id + 1))
         previous = versioned.read_latest(s, features_table, before=batch_id)
-        if previous is None:
-            changed = fresh
-        else:
-            changed = fresh.join(previous, fresh.columns, "left_anti")
+        changed = fresh if previous is None else fresh.join(previous, fresh.columns,
+                                                            "left_anti")
         changed = changed.persist()
         try:
-            merged = versioned.upsert(previous, changed, "customer_id")
-            versioned.commit_version(merged, features_table, batch_id)
+            versioned.commit_version(versioned.upsert(previous, changed, "customer_id"),
+                                     features_table, batch_id)
             changed.write.mode("overwrite").parquet(f"{changes_table}/batch_id={batch_id}")
         finally:
             changed.unpersist()
