@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,11 +45,17 @@ def global_rank(df: DataFrame, order: Sequence[str | Column], rank_col: str = "r
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     cols = _as_columns(order)
-    # Without a fixed count the range exchange uses spark.sql.shuffle.partitions and
-    # adaptive execution coalesces it to the advisory partition size.
-    ranged = (df.repartitionByRange(num_partitions, *cols) if num_partitions
-              else df.repartitionByRange(*cols))
-    laid_out = materialize(ranged.sortWithinPartitions(*cols))
+    # The range exchange reads its input twice (a sample for the boundaries, then
+    # the shuffle); keeping the input computes everything upstream only once.
+    src = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Without a fixed count the range exchange uses spark.sql.shuffle.partitions
+        # and adaptive execution coalesces it to the advisory partition size.
+        ranged = (src.repartitionByRange(num_partitions, *cols) if num_partitions
+                  else src.repartitionByRange(*cols))
+        laid_out = materialize(ranged.sortWithinPartitions(*cols))
+    finally:
+        src.unpersist()
     counts = (laid_out.groupBy(F.spark_partition_id().alias("pid")).count()
               .collect())
     sizes = {row["pid"]: row["count"] for row in counts}
@@ -78,7 +85,14 @@ def exact_quantiles(df: DataFrame, value_col: str, key_col: str,
     base = df.where(F.col(value_col).isNotNull())
     gcol = F.col(group_col) if group_col else F.lit(None).cast("string")
     base = base.select(gcol.alias("_g"), F.col(value_col).cast("double").alias("_v"),
-                       F.col(key_col).alias("_k"))
+                       F.col(key_col).alias("_k")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _quantiles_of(base, probs)
+    finally:
+        base.unpersist()
+
+
+def _quantiles_of(base: DataFrame, probs: Sequence[float]) -> dict:
     sizes = {r["_g"]: r["n"] for r in base.groupBy("_g").agg(F.count(F.lit(1)).alias("n"))
              .collect()}
     if not sizes:
