@@ -110,6 +110,18 @@ def test_export_records_keep_quoting_and_tokens(spark):
     assert [r["stock_code"] for r in clean] == ["A1"]
 
 
+def test_csv_file_reader_agrees_with_body_parser(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_bytes(BODY.encode("utf-8"))
+    from_file = sorted(tuple(r) for r in export_files.read_transactions_csv(
+        spark, str(path)).collect())
+    exports = spark.createDataFrame([(7, "f.csv", None, BODY)],
+                                    "export_id bigint, file_name string, "
+                                    "exported_at timestamp_ntz, body string")
+    from_body = sorted(tuple(r)[2:] for r in export_files.parse_exports(exports).collect())
+    assert from_file == from_body
+
+
 def test_versioned_upsert_replays_idempotently(spark, tmp_path):
     table = str(tmp_path / "t")
     first = spark.createDataFrame([(1, 10.0), (2, 20.0)], "k bigint, v double")

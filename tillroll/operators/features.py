@@ -170,6 +170,12 @@ def features_from_aggregates(agg: DataFrame, churn_days: int = CHURN_DAYS) -> Da
         F.col("unique_products").cast("bigint"), F.col("unique_countries").cast("bigint"))
 
 
+def attach_features(customers: DataFrame, other: DataFrame, key: str = "customer_id"
+                    ) -> DataFrame:
+    """Left equi-join of further per-customer measures (one row per key in ``other``)."""
+    return customers.join(other, key, "left")
+
+
 def frequency_spend_ranks(rfm: DataFrame) -> DataFrame:
     """Exact 1-based ranks by (frequency, customer_id) and by (monetary, customer_id)."""
     ranked = global_rank(rfm.select(*RFM_COLUMNS), ["frequency", "customer_id"],

@@ -96,3 +96,28 @@ def clean_export_lines(parsed: DataFrame) -> DataFrame:
     Repeated lines are compared on the file and the eight parsed fields.
     """
     return cleaning.clean_transactions(parsed.drop("record_no"))
+
+
+def read_transactions_csv(spark, path: str, multi_line: bool = True) -> DataFrame:
+    """Raw invoice lines from CSV files with the export header, typed like ``parse_exports``.
+
+    Quoted fields may hold commas, doubled quotes and line breaks; ``multi_line``
+    must stay on for such files, which makes each file one unit of work. Fields
+    are read as text, then missing tokens, numbers and sale times are typed in
+    Spark expressions. The buyer number stays text for the cleaning rules.
+    """
+    schema = ", ".join(f"`{h}` string" for h in EXPORT_HEADER)
+    raw = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
+           .option("multiLine", multi_line).option("encoding", "UTF-8")
+           .option("mode", "PERMISSIVE").schema(schema).csv(path))
+    renamed = raw.select(*[F.col(f"`{h}`").alias(n) for h, n in zip(EXPORT_HEADER, LINE_FIELDS)])
+    cleaned = {name: null_if_missing_token(F.col(name)) for name in LINE_FIELDS}
+    return renamed.select(
+        cleaned["invoice"].alias("invoice"),
+        cleaned["stock_code"].alias("stock_code"),
+        cleaned["description"].alias("description"),
+        cleaned["quantity"].try_cast("bigint").alias("quantity"),
+        parse_invoice_date(cleaned["invoice_date"]).alias("invoice_date"),
+        cleaned["price"].try_cast("double").alias("price"),
+        cleaned["customer_id"].alias("customer_id"),
+        cleaned["country"].alias("country"))

@@ -66,6 +66,17 @@ def read_segment_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*[f.name for f in SEGMENT_ACTION_SCHEMA.fields])
 
 
+def read_stage(spark: SparkSession, path: str, schema: T.StructType | None = None,
+               fmt: str = "parquet") -> DataFrame:
+    """Reload a stage table written by a job (Parquet, or CSV with a header)."""
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
+
+
 def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None,
                 fmt: str = "parquet") -> str:
     """Write (replacing) a stage table; optionally in global order of ``sort_by``."""
