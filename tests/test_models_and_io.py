@@ -158,3 +158,18 @@ def test_segment_reports_on_hand_made_scores(spark):
     assert recs["At Risk"]["avg_recency"] == 120.0
     lst = reports.segment_customer_list(scored).orderBy("position").collect()
     assert [r["customer_id"] for r in lst] == [2, 3, 1]
+
+
+def test_single_file_csv_hand_off(spark, tmp_path):
+    df = spark.createDataFrame([(i, f"name {i}, with comma") for i in range(50)],
+                               "id bigint, label string").repartition(4)
+    path = str(tmp_path / "list.csv")
+    from tillroll.sources.tables import read_stage, write_csv
+
+    write_csv(df.orderBy("id"), path, single_file=True)
+    import os
+
+    assert os.path.isfile(path)
+    back = read_stage(spark, path, fmt="csv").collect()
+    assert [int(r["id"]) for r in back] == list(range(50))
+    assert back[3]["label"] == "name 3, with comma"

@@ -170,9 +170,7 @@ def run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     rows = []
     for step, name, path in written:
         fmt = "csv" if path.endswith(".csv") else "parquet"
-        reader = spark.read.option("header", True).option("multiLine", True).option(
-            "escape", '"') if fmt == "csv" else spark.read
-        n = reader.format(fmt).load(path).count()
+        n = tables.read_stage(spark, path, fmt=fmt).count()
         rows.append((step, name, int(n), path))
     return spark.createDataFrame(rows, "step string, output string, rows bigint, path string")
 

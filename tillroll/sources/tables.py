@@ -6,6 +6,8 @@ particular deployment keeps its data.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -87,13 +89,28 @@ def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None,
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write a CSV with a header; ``single_file`` merges to one part for hand-off.
+    """Write a CSV with a header: a folder of part files, or one file at ``path``.
 
-    A single file passes every row through one task; use it only for lists that
-    people open by hand.
+    ``single_file`` passes every row through one task, so use it only for lists
+    that people open by hand. The rows are written as one part into a folder
+    made for this write; the part is renamed to ``path`` (which must not exist
+    yet) and the emptied folder is removed, on any Hadoop-compatible file system.
     """
-    if single_file:
-        df = df.coalesce(1)
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("encoding", "UTF-8").csv(path))
+    writer_opts = {"header": True, "escape": '"', "encoding": "UTF-8"}
+    if not single_file:
+        df.write.mode("overwrite").options(**writer_opts).csv(path)
+        return path
+    staging = f"{path}.parts-{uuid.uuid4().hex[:12]}"
+    df.coalesce(1).write.mode("overwrite").options(**writer_opts).csv(staging)
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    staged = jvm.org.apache.hadoop.fs.Path(staging)
+    fs = staged.getFileSystem(conf)
+    parts = [st.getPath() for st in fs.listStatus(staged)
+             if st.getPath().getName().startswith("part-")]
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    if fs.exists(target) or not fs.rename(parts[0], target):
+        raise FileExistsError(f"{path} exists or cannot be written; the CSV is in {staging}")
+    fs.delete(staged, True)
     return path
