@@ -123,6 +123,18 @@ def read_daily_revenue(spark: SparkSession, revenue_table: str) -> DataFrame:
     return current.select("day", micros_to_double(F.col("micros")).alias("revenue"))
 
 
+# Stored pairs are split into this many buckets by a hash of customer_id, so a
+# batch reads only the buckets of the customers it holds.
+PAIR_BUCKETS = 64
+
+
+_PAIR_SCHEMA = "customer_id bigint, kind string, value string, batch_id bigint, bucket int"
+
+
+def _bucket():
+    return F.pmod(F.xxhash64("customer_id"), F.lit(PAIR_BUCKETS)).cast("int")
+
+
 # Kinds of distinct (customer, value) pairs behind the three distinct counts.
 _PAIR_KINDS = {"invoice": "frequency", "stock_code": "unique_products",
                "country": "unique_countries"}
@@ -175,7 +187,8 @@ def stream_customer_features(spark: SparkSession, paths: StreamPaths, partials_t
     from the partials - recency, scores and labels depend on every customer and
     on the latest sale, so rows of customers without new lines may change - and
     the changed rows are upserted and appended to ``changes_table``, a change
-    feed for re-scoring. A replayed batch rewrites its own outputs from the
+    feed for re-scoring. Stored pairs are bucketed by customer, and a batch
+    compares its pairs only with the stored pairs of its own customers. A replayed batch rewrites its own outputs from the
     state committed before it, so restarts neither lose nor double-count lines.
     """
     clean = clean_line_stream(raw_line_stream(spark, paths.landing, max_files_per_trigger))
@@ -184,15 +197,24 @@ def stream_customer_features(spark: SparkSession, paths: StreamPaths, partials_t
         s = batch.sparkSession
         batch = batch.persist()
         try:
-            pairs = _batch_pairs(batch)
+            pairs = _batch_pairs(batch).withColumn("bucket", _bucket())
             try:
-                seen = s.read.parquet(pairs_table).where(F.col("batch_id") < batch_id)
-                pairs = pairs.join(seen.select("customer_id", "kind", "value"),
-                                   ["customer_id", "kind", "value"], "left_anti")
+                seen = (s.read.schema(_PAIR_SCHEMA).parquet(pairs_table)
+                        .where(F.col("batch_id") < batch_id))
             except AnalysisException:
-                pass
-            pairs.write.mode("overwrite").parquet(f"{pairs_table}/batch_id={batch_id}")
-            new_pairs = s.read.parquet(f"{pairs_table}/batch_id={batch_id}")
+                seen = None
+            if seen is not None:
+                # Earlier pairs of this batch's customers only: a semi join on the
+                # bucket partition column (prunable) and the customer, which adaptive
+                # execution broadcasts while the batch's customer list is small.
+                keys = pairs.select("bucket", "customer_id").distinct()
+                relevant = seen.join(keys, ["bucket", "customer_id"], "left_semi")
+                pairs = pairs.join(relevant.select("bucket", "customer_id", "kind", "value"),
+                                   ["bucket", "customer_id", "kind", "value"], "left_anti")
+            (pairs.write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{pairs_table}/batch_id={batch_id}"))
+            new_pairs = (s.read.schema(_PAIR_SCHEMA).parquet(pairs_table)
+                         .where(F.col("batch_id") == batch_id))
             previous_partials = versioned.read_latest(s, partials_table, before=batch_id)
             partials = _merge_partials(previous_partials, batch, new_pairs)
             versioned.commit_version(partials, partials_table, batch_id)
