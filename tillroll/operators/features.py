@@ -24,6 +24,7 @@ from tillroll.functions.numeric import (
     round_half_even,
 )
 from tillroll.operators.ranking import global_rank
+from tillroll.session import materialize
 
 CHURN_DAYS = 90
 SCORE_BINS = 5
@@ -135,7 +136,7 @@ def customer_features(tx: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     distributed exact rank in ``tillroll.operators.ranking``.
     """
     # Cached, not checkpointed: recomputing it after a lost executor gives the same
-    # rows, and the first ranking pass checkpoints everything derived from it.
+    # rows, and the finished feature table is checkpointed before it is released.
     agg = customer_aggregates(tx).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return features_from_aggregates(agg, churn_days)
@@ -147,15 +148,14 @@ def features_from_aggregates(agg: DataFrame, churn_days: int = CHURN_DAYS) -> Da
     """Features from per-customer aggregates (last_purchase, frequency, spend_micros,
     lines, unique_products, unique_countries), however those were accumulated.
 
-    Runs the first ranking pass before returning, so ``agg`` may be released
-    afterwards.
+    The finished table is checkpointed before returning, so ``agg`` may be
+    released afterwards and later reads do not recompute the aggregate.
     """
     rfm = rfm_from_aggregates(agg).withColumn(
         "avg_order_value", mean_micros_round_2dp(F.col("spend_micros"), F.col("lines")))
     edges, n = recency_edges_and_count(rfm)
-    scored = rfm.withColumn("r_score", recency_score(edges))
-    scored = global_rank(scored, ["frequency", "customer_id"], "_f_rank")
-    scored = global_rank(scored, ["monetary", "customer_id"], "_m_rank")
+    scored = rfm.withColumn("r_score", recency_score(edges)).join(
+        frequency_and_spend_ranks(rfm, n), "customer_id")
     n_col = F.lit(n).cast("bigint")
     scored = (scored
               .withColumn("f_score", quintile_from_rank(F.col("_f_rank"), n_col, SCORE_BINS))
@@ -163,11 +163,27 @@ def features_from_aggregates(agg: DataFrame, churn_days: int = CHURN_DAYS) -> Da
               .withColumn("rfm_score", (F.col("r_score") + F.col("f_score") + F.col("m_score"))
                           .cast("int"))
               .withColumn("churned", churn_label(churn_days)))
-    return scored.select(
+    return materialize(scored.select(
         F.col("customer_id").cast("bigint"), F.col("recency").cast("bigint"),
         F.col("frequency").cast("bigint"), "monetary", "r_score", "f_score", "m_score",
         "rfm_score", "churned", "avg_order_value",
-        F.col("unique_products").cast("bigint"), F.col("unique_countries").cast("bigint"))
+        F.col("unique_products").cast("bigint"), F.col("unique_countries").cast("bigint")))
+
+
+def frequency_and_spend_ranks(rfm: DataFrame, n: int) -> DataFrame:
+    """(customer_id, _f_rank, _m_rank) from one exact ranking pass over both measures.
+
+    Frequency and spend are stacked as (measure, value, customer) rows and ranked
+    together; frequency rows come first, so a spend rank is its position minus n.
+    """
+    stacked = rfm.select("customer_id", F.explode(F.array(
+        F.struct(F.lit(0).alias("m"), F.col("frequency").cast("double").alias("v")),
+        F.struct(F.lit(1).alias("m"), F.col("monetary").cast("double").alias("v")))
+    ).alias("_s")).select("customer_id", "_s.m", "_s.v")
+    ranked = global_rank(stacked, ["m", "v", "customer_id"], "_r")
+    return ranked.groupBy("customer_id").agg(
+        F.max(F.when(F.col("m") == 0, F.col("_r"))).alias("_f_rank"),
+        F.max(F.when(F.col("m") == 1, F.col("_r") - F.lit(n))).alias("_m_rank"))
 
 
 def attach_features(customers: DataFrame, other: DataFrame, key: str = "customer_id"
@@ -178,10 +194,13 @@ def attach_features(customers: DataFrame, other: DataFrame, key: str = "customer
 
 def frequency_spend_ranks(rfm: DataFrame) -> DataFrame:
     """Exact 1-based ranks by (frequency, customer_id) and by (monetary, customer_id)."""
-    ranked = global_rank(rfm.select(*RFM_COLUMNS), ["frequency", "customer_id"],
-                         "frequency_rank")
-    ranked = global_rank(ranked, ["monetary", "customer_id"], "monetary_rank")
-    return ranked.select("customer_id", "frequency_rank", "monetary_rank")
+    kept = rfm.select(*RFM_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranks = frequency_and_spend_ranks(kept, kept.count())
+    finally:
+        kept.unpersist()
+    return ranks.select("customer_id", F.col("_f_rank").alias("frequency_rank"),
+                        F.col("_m_rank").alias("monetary_rank"))
 
 
 def churn_summary(features: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def _memo(spark: SparkSession, key: tuple, build):
 def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer features, checkpointed for the session (fits and scoring reuse them)."""
     return _memo(spark, ("features", data_dir),
-                 lambda: materialize(customer_features(clean_lines(spark, data_dir))))
+                 lambda: customer_features(clean_lines(spark, data_dir)))
 
 
 def scaled_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
