@@ -176,3 +176,18 @@ def test_classification_report_zero_division(spark):
     rows = {r["label"]: r for r in metrics.classification_report(df).collect()}
     assert rows["Churned"]["precision"] == 0.0 and rows["Churned"]["support"] == 0
     assert rows["accuracy"]["f1"] == 1.0 and rows["accuracy"]["precision"] is None
+
+
+def test_standardized_columns_and_constant_column(spark):
+    import math
+
+    rows = [(i, 30, f, m) for i, (f, m) in enumerate([(1, 10.0), (2, 20.0), (4, 80.0)])]
+    rfm = spark.createDataFrame(rows, "customer_id bigint, recency bigint, frequency bigint, "
+                                      "monetary double")
+    z = {r["customer_id"]: r for r in segmentation.standardized(rfm).collect()}
+    assert all(r["z_recency"] == 0.0 for r in z.values())
+    logs = [math.log1p(f) for _, _, f, _ in rows]
+    mean = sum(logs) / 3
+    std = math.sqrt(sum((x - mean) ** 2 for x in logs) / 3)
+    for i, x in enumerate(logs):
+        assert z[i]["z_frequency"] == pytest.approx((x - mean) / std)

@@ -79,6 +79,23 @@ def standardize(df: DataFrame, stats: ScalerStats) -> DataFrame:
     return df.select("*", *cols)
 
 
+def standardized(rfm: DataFrame) -> DataFrame:
+    """Log columns and their z-scores, with the statistics as one scalar subquery.
+
+    The plan stays lazy: means and population standard deviations (a zero std
+    replaced by 1) are computed inside the same query that uses them.
+    """
+    logged = log_features(rfm.select("customer_id", *RFM_COLUMNS))
+    stats = logged.agg(F.struct(*[agg for c in LOG_COLUMNS for agg in (
+        F.avg(c).alias(f"{c}__m"), F.stddev_pop(c).alias(f"{c}__s"))]).alias("s")).scalar()
+    zs = []
+    for c in LOG_COLUMNS:
+        sd = stats[f"{c}__s"]
+        scale = F.when(sd == 0, F.lit(1.0)).otherwise(sd)
+        zs.append(((F.col(c) - stats[f"{c}__m"]) / scale).alias(c.replace("log_", "z_")))
+    return logged.select("*", *zs)
+
+
 def scaled_rfm(rfm: DataFrame) -> tuple[DataFrame, ScalerStats]:
     logged = log_features(rfm.select("customer_id", *RFM_COLUMNS))
     stats = ScalerStats.from_frame(scaler_statistics(logged))

@@ -49,7 +49,7 @@ def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log and standardised recency, frequency and spend per customer."""
-    z, _ = segmentation.scaled_rfm(rfm_table(spark, data_dir))
+    z = segmentation.standardized(rfm_table(spark, data_dir))
     return z.select("customer_id", *segmentation.LOG_COLUMNS, *segmentation.Z_COLUMNS)
 
 
