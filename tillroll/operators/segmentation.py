@@ -53,29 +53,50 @@ def scaler_statistics(df: DataFrame, cols=LOG_COLUMNS) -> DataFrame:
 
 @dataclass(frozen=True)
 class ScalerStats:
+    """Means and population standard deviations of the log columns.
+
+    ``constant`` marks a column whose values are all equal; it scales by 1 and
+    its z-score is exactly 0 (a floating point std of equal values need not be
+    exactly 0).
+    """
     features: tuple[str, ...]
     means: tuple[float, ...]
     stds: tuple[float, ...]
+    constant: tuple[bool, ...]
+
+    @staticmethod
+    def fit(logged: DataFrame, cols=LOG_COLUMNS) -> "ScalerStats":
+        row = logged.agg(*[agg for c in cols for agg in (
+            F.avg(c).alias(f"{c}__m"), F.stddev_pop(c).alias(f"{c}__s"),
+            (F.min(c) == F.max(c)).alias(f"{c}__k"))]).first()
+        return ScalerStats(tuple(cols), tuple(row[f"{c}__m"] for c in cols),
+                           tuple(row[f"{c}__s"] for c in cols),
+                           tuple(bool(row[f"{c}__k"]) for c in cols))
 
     @staticmethod
     def from_frame(stats: DataFrame) -> "ScalerStats":
-        rows = {r["feature"]: r for r in stats.collect()}
+        rows = {r["feature"]: r.asDict() for r in stats.collect()}
         feats = tuple(f for f in LOG_COLUMNS if f in rows)
         return ScalerStats(feats, tuple(rows[f]["mean"] for f in feats),
-                           tuple(rows[f]["std"] for f in feats))
+                           tuple(rows[f]["std"] for f in feats),
+                           tuple(bool(rows[f].get("constant") or False) for f in feats))
 
     def to_frame(self, spark) -> DataFrame:
-        return spark.createDataFrame(list(zip(self.features, self.means, self.stds)),
-                                     "feature string, mean double, std double")
+        return spark.createDataFrame(
+            list(zip(self.features, self.means, self.stds, self.constant)),
+            "feature string, mean double, std double, constant boolean")
 
 
 def standardize(df: DataFrame, stats: ScalerStats) -> DataFrame:
-    """z = (x - mean) / std, a zero std replaced by 1."""
+    """z = (x - mean) / std; a zero std is replaced by 1 and a constant column gives 0."""
     cols = []
-    for feat, mean, std in zip(stats.features, stats.means, stats.stds):
+    for feat, mean, std, const in zip(stats.features, stats.means, stats.stds, stats.constant):
+        name = feat.replace("log_", "z_")
+        if const:
+            cols.append(F.lit(0.0).alias(name))
+            continue
         scale = std if std not in (None, 0.0) else 1.0
-        cols.append(((F.col(feat) - F.lit(mean)) / F.lit(scale)).alias(
-            feat.replace("log_", "z_")))
+        cols.append(((F.col(feat) - F.lit(mean)) / F.lit(scale)).alias(name))
     return df.select("*", *cols)
 
 
@@ -83,22 +104,25 @@ def standardized(rfm: DataFrame) -> DataFrame:
     """Log columns and their z-scores, with the statistics as one scalar subquery.
 
     The plan stays lazy: means and population standard deviations (a zero std
-    replaced by 1) are computed inside the same query that uses them.
+    replaced by 1, a constant column giving 0) are computed inside the same
+    query that uses them.
     """
     logged = log_features(rfm.select("customer_id", *RFM_COLUMNS))
     stats = logged.agg(F.struct(*[agg for c in LOG_COLUMNS for agg in (
-        F.avg(c).alias(f"{c}__m"), F.stddev_pop(c).alias(f"{c}__s"))]).alias("s")).scalar()
+        F.avg(c).alias(f"{c}__m"), F.stddev_pop(c).alias(f"{c}__s"),
+        (F.min(c) == F.max(c)).alias(f"{c}__k"))]).alias("s")).scalar()
     zs = []
     for c in LOG_COLUMNS:
         sd = stats[f"{c}__s"]
         scale = F.when(sd == 0, F.lit(1.0)).otherwise(sd)
-        zs.append(((F.col(c) - stats[f"{c}__m"]) / scale).alias(c.replace("log_", "z_")))
+        z = F.when(stats[f"{c}__k"], F.lit(0.0)).otherwise((F.col(c) - stats[f"{c}__m"]) / scale)
+        zs.append(z.alias(c.replace("log_", "z_")))
     return logged.select("*", *zs)
 
 
 def scaled_rfm(rfm: DataFrame) -> tuple[DataFrame, ScalerStats]:
     logged = log_features(rfm.select("customer_id", *RFM_COLUMNS))
-    stats = ScalerStats.from_frame(scaler_statistics(logged))
+    stats = ScalerStats.fit(logged)
     return standardize(logged, stats), stats
 
 
