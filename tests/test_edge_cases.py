@@ -191,3 +191,12 @@ def test_standardized_columns_and_constant_column(spark):
     std = math.sqrt(sum((x - mean) ** 2 for x in logs) / 3)
     for i, x in enumerate(logs):
         assert z[i]["z_frequency"] == pytest.approx((x - mean) / std)
+
+
+def test_attach_features_keeps_every_customer(spark):
+    customers = spark.createDataFrame([(1, 5), (2, 7), (3, 9)],
+                                      "customer_id bigint, recency bigint")
+    measure = spark.createDataFrame([(1, 2.5), (3, 1.0)], "customer_id bigint, extra double")
+    got = {r["customer_id"]: r["extra"]
+           for r in features.attach_features(customers, measure).collect()}
+    assert got == {1: 2.5, 2: None, 3: 1.0}
