@@ -97,18 +97,43 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(shift)
 
 
-def _choices(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of both outcomes at each of the 256 binary choices (the first is unused), from counts by byte."""
+def _choices(counts: np.ndarray) -> np.ndarray:
+    """Counts of both outcomes of binary choice k in columns 2k and 2k + 1, from counts by byte."""
     heap = np.concatenate([np.zeros_like(counts), counts], axis=1)
     for k in range(7, -1, -1):
         heap[:, 1 << k: 2 << k] = heap[:, 2 << k: 4 << k].reshape(len(heap), -1, 2).sum(axis=2)
-    return heap[:, 0::2], heap[:, 1::2]
+    return heap
 
 
 def _code_length(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
+def mix_depths(zeros: np.ndarray, ones: np.ndarray, parent: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """Probability of a one after each context (row), for several binary choices (columns).
+
+    ``parent`` is the next shorter context of each, and ``level`` its length.
+    """
+    rest_zeros, rest_ones = zeros.copy(), ones.copy()  # what follows a context without a longer one of its own
+    np.subtract.at(rest_zeros, parent[1:], zeros[1:])
+    np.subtract.at(rest_ones, parent[1:], ones[1:])
+    own, longer = _code_length(zeros, ones), _code_length(rest_zeros, rest_ones)
+    split = np.bincount(parent[1:], minlength=len(level))[:, None] > 0
+    stop = np.ones_like(zeros)
+    for d in range(int(level.max()), -1, -1):
+        here = np.flatnonzero(level == d)
+        both = np.logaddexp(own[here], longer[here]) + np.log(0.5)
+        stop[here] = np.where(split[here], np.exp(own[here] + np.log(0.5) - both), 1.0)
+        if d:
+            np.add.at(longer, parent[here], np.where(split[here], both, own[here]))
+    mixed, left = stop * (ones + 0.5) / (zeros + ones + 1), 1 - stop
+    for d in range(1, int(level.max()) + 1):
+        here = np.flatnonzero(level == d)
+        mixed[here] = mixed[parent[here]] + left[parent[here]] * mixed[here]
+        left[here] *= left[parent[here]]
+    return mixed + left * (rest_ones + 0.5) / (rest_zeros + rest_ones + 1)
+
+
 class ContextTree:
     """``next_context`` leads from a context and the byte before it to the longer context, or to the last row if there is none; ``log10`` has each byte's logarithmic probability after a context."""
 
@@ -125,35 +150,15 @@ class ContextTree:
             if d:
                 parent[k] = rows[d - 1, c & (256 ** (d - 1) - 1)]
                 self.next_context[parent[k], c >> (8 * (d - 1))] = k
-        pooled = counts.copy()  # what follows a context without a longer one of its own
-        np.subtract.at(pooled, parent[1:], counts[1:])
-        zeros, ones = _choices(counts)
-        rest_zeros, rest_ones = _choices(pooled)
-        own = _code_length(zeros, ones)
-        longer = _code_length(rest_zeros, rest_ones)
-        split = np.bincount(parent[1:], minlength=size)[:, None] > 0
-        stop = np.ones((size, 256))
-        level = keys[0]
-        for d in range(int(level.max()), -1, -1):
-            here = np.flatnonzero(level == d)
-            both = np.logaddexp(own[here], longer[here]) + np.log(0.5)
-            weighted = np.where(split[here], both, own[here])
-            stop[here] = np.where(split[here], np.exp(own[here] + np.log(0.5) - both), 1.0)
-            if d:
-                np.add.at(longer, parent[here], weighted)
-        one = (ones + 0.5) / (zeros + ones + 1)
-        mixed, left = stop * one, 1 - stop
-        for d in range(1, int(level.max()) + 1):
-            here = np.flatnonzero(level == d)
-            up = parent[here]
-            mixed[here] = mixed[up] + left[up] * mixed[here]
-            left[here] *= left[up]
-        one = mixed + left * (rest_ones + 0.5) / (rest_zeros + rest_ones + 1)
-        length = np.zeros((size, 512))
-        for k in range(1, 256):
-            length[:, 2 * k] = length[:, k] + np.log10(1 - one[:, k])
-            length[:, 2 * k + 1] = length[:, k] + np.log10(one[:, k])
-        self.log10 = length[:, 256:].astype(np.float32)
+        heap = _choices(counts)
+        length = np.zeros((size, 512), np.float32)
+        for low in range(0, 256, 32):  # choices are independent, so a few at a time save memory
+            part = slice(2 * low, 2 * low + 64)
+            one = mix_depths(heap[:, part][:, 0::2], heap[:, part][:, 1::2], parent, keys[0])
+            for k in range(max(low, 1), low + 32):
+                length[:, 2 * k] = length[:, k] + np.log10(1 - one[:, k - low])
+                length[:, 2 * k + 1] = length[:, k] + np.log10(one[:, k - low])
+        self.log10 = length[:, 256:].copy()
 
     def score(self, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """log10 of the probability of each framed text, its end included."""
