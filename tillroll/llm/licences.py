@@ -49,9 +49,12 @@ SPELLINGS = [("licence", "license"), ("sublicence", "sublicense"), ("non infring
              ("merchantibility", "merchantability"), ("creative commons attribution", "cc by"), ("and or", "or")]
 
 
+_COPYRIGHT_LINE = r"(?m)^\W*((copyright\W*)?(\(c\)|©|[0-9]{4})|copyright by|all rights reserved).*$"
+
+
 def canonical(text: Column) -> Column:
     """Lower-case words with single spaces, without copyright lines and with one spelling each; lines stay apart."""
-    out = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^\W*(copyright|\(c\)|©|all rights reserved).*$", "")
+    out = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _COPYRIGHT_LINE, "")
     out = F.trim(F.regexp_replace(F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " "), r" ?\n\s*", "\n"), F.lit(" \n"))
     for other, usual in SPELLINGS:
         out = F.replace(out, F.lit(other), F.lit(usual))
