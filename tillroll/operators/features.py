@@ -232,15 +232,15 @@ def approx_recency_quintile_edges(rfm: DataFrame, accuracy: int = 10_000) -> Dat
         (F.col("pos") + 1).cast("int").alias("edge_no"), F.col("edge").cast("double"))
 
 
-def approx_unique_products(tx: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Distinct products per customer from a HyperLogLog++ sketch of fixed size.
+def approx_unique_products(tx: DataFrame, log_size: int = 12) -> DataFrame:
+    """Distinct products per customer from a HyperLogLog sketch of bounded size.
 
-    rsd 0.02 keeps 2^12 registers (about 3 KB) per customer in the partial
-    aggregates, with a relative standard error of 2%; small counts fall in the
-    sketch's linear-counting range and come out almost exact.
+    Small sketches keep the values' hashes themselves, so small counts are exact;
+    with 2^12 slots larger ones have a relative standard error of about 2%.
     """
     return tx.groupBy("customer_id").agg(
-        F.approx_count_distinct("stock_code", rsd).cast("bigint").alias("unique_products_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("stock_code", log_size)).cast("bigint")
+        .alias("unique_products_est"))
 
 
 def transaction_summary(tx: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, features, profiling
 from tillroll.reporting import report
@@ -101,6 +102,8 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str,
         report("raw missing values", profiling.missing_report(raw))
         report("raw duplicate rows", profiling.duplicate_count(raw))
         report("rows removed by each cleaning rule", cleaning.cleaning_audit(raw))
+    # Parsing every date fails on a bad one even where cleaning would drop its line.
+    cleaning.parse_lines(raw).agg(F.max("invoice_date")).collect()
     clean = cleaning.clean_transactions(raw)
     clean_path = tables.write_table(clean, f"{out_dir}/clean_lines",
                                     sort_by=["invoice_date"])

@@ -1,8 +1,8 @@
 """Segmentation and churn-model queries and the model job, over a folder of the shop's tables.
 
 Fitting is the expensive part (ten k-means starts, two hundred boosting rounds),
-so fitted models are kept for the life of the session, per data folder and
-settings, and shared by the queries that need them. Everything else is
+so fitted models are kept for the life of the session, per state of the input
+files and settings, and shared by the queries that need them. Everything else is
 recomputed from the tables on each call.
 """
 
@@ -30,8 +30,16 @@ _lock = threading.Lock()
 _fits: dict = {}
 
 
+def _input_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Paths, sizes and times of the raw line files: changes whenever the table does."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load(tables.table_path(data_dir, tables.INVOICE_LINES))
+             .select("path", "length", F.unix_micros("modificationTime")))
+    return tuple(sorted(map(tuple, files.collect())))
+
+
 def _memo(spark: SparkSession, key: tuple, build):
-    full = (spark.sparkContext.applicationId,) + key
+    full = (spark.sparkContext.applicationId, _input_version(spark, key[1])) + key
     with _lock:
         if full in _fits:
             return _fits[full]

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 log = logging.getLogger("tillroll")
 
 
-def report(title: str, table: DataFrame, max_rows: int = 200) -> list:
-    rows = table.limit(max_rows).collect()
+def report(title: str, table: DataFrame) -> list:
+    rows = table.collect()
     log.info("%s (%d rows)", title, len(rows))
     for r in rows:
         log.info("  %s", ", ".join(f"{k}={v}" for k, v in r.asDict().items()))

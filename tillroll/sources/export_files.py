@@ -41,6 +41,7 @@ def split_records(exports: DataFrame) -> DataFrame:
 
         import pandas
 
+        csv.field_size_limit(2**31 - 1)  # notes may be long
         for pdf in batches:
             out = {name: [] for name in ["export_id", "record_no"] + LINE_FIELDS}
             for export_id, body in zip(pdf["export_id"], pdf["body"]):

@@ -25,12 +25,10 @@ from pyspark.sql import types as T
 
 from tillroll.functions.numeric import line_total_micros, micros_to_double
 from tillroll.operators import churn, cleaning
-from tillroll.operators.features import features_from_aggregates
+from tillroll.operators.features import RepeatedEdgesError, features_from_aggregates
 from tillroll.sources.tables import RAW_LINE_SCHEMA
 from tillroll.streaming import versioned
 
-DEDUP_WINDOW = "1 hour"
-
 
 @dataclass
 class StreamPaths:
@@ -46,23 +44,17 @@ def raw_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
             .parquet(landing))
 
 
-def clean_line_stream(raw: DataFrame, dedup_window: str = DEDUP_WINDOW) -> DataFrame:
-    """The cleaning rules on a stream; a repeated line is dropped across batches too."""
+def clean_line_stream(raw: DataFrame) -> DataFrame:
+    """The cleaning rules on a stream; a repeated line is dropped across batches too.
+
+    There is no watermark: a file that lands late loses no lines, and a copy is found
+    however late it comes. The state therefore holds every distinct line; use the
+    RocksDB state store for long histories.
+    """
     parsed = cleaning.parse_lines(raw)
     kept = cleaning.drop_non_positive(cleaning.drop_missing_customer(
         cleaning.drop_cancellations(parsed)))
-    deduped = (kept.withColumn("_arrival", arrival_instant(F.col("loaded_at")))
-               .withWatermark("_arrival", dedup_window)
-               .dropDuplicates(cleaning.PARSED_COLUMNS + ["_arrival"])
-               .drop("_arrival"))
-    return cleaning.add_total_price(deduped)
-
-
-def arrival_instant(loaded_at):
-    """The wall-clock ``loaded_at`` read as UTC: a zone-independent event time for watermarks."""
-    return F.make_timestamp_ltz(F.year(loaded_at), F.month(loaded_at), F.dayofmonth(loaded_at),
-                                F.hour(loaded_at), F.minute(loaded_at),
-                                F.date_part(F.lit("SECOND"), loaded_at), F.lit("UTC"))
+    return cleaning.add_total_price(kept.dropDuplicates(cleaning.PARSED_COLUMNS))
 
 
 def _run(query) -> None:
@@ -220,8 +212,11 @@ def stream_customer_features(spark: SparkSession, paths: StreamPaths, partials_t
             versioned.commit_version(partials, partials_table, batch_id)
         finally:
             batch.unpersist()
-        fresh = features_from_aggregates(
-            versioned.read_latest(s, partials_table, before=batch_id + 1))
+        try:
+            fresh = features_from_aggregates(
+                versioned.read_latest(s, partials_table, before=batch_id + 1))
+        except RepeatedEdgesError:
+            return  # too few trading days to score yet; a later batch publishes all customers
         previous = versioned.read_latest(s, features_table, before=batch_id)
         changed = fresh if previous is None else fresh.join(previous, fresh.columns,
                                                             "left_anti")
