@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import id_remainder, read_columns
 
 #: Lengths of n-grams in bytes, words of a window, and slots for hashed n-grams.
-LENGTHS, WINDOW, SLOTS = (3, 4, 5, 6), 6, 1 << 19
+LENGTHS, WINDOW, SLOTS = (3, 4, 5), 6, 1 << 19
 #: N-grams in fewer training documents say nothing: they would only let the model learn documents by heart.
 LEAST_HOLDERS = 3
 #: Most labelled documents of each class that training reads.
-SAMPLE = 3000
+SAMPLE = 1500
 #: Scores from here on count as toxic.
 THRESHOLD = 0.3
 
@@ -72,34 +72,41 @@ class SubwordSoftmax:
         self.weights = rng.normal(0, 1, size).astype(np.float32)  # class 1 minus class 0
         self.bias = np.float32(-2)
 
-    def fit(self, text: np.ndarray, starts: np.ndarray, labels: np.ndarray, shares: np.ndarray, turns: int = 60) -> None:
-        """``shares`` weigh the documents. The worst windows gain weight from turn to turn."""
-        slots, window, owner = window_grams(text, starts)
-        used, slots = np.unique(slots, return_inverse=True)
-        holders = np.unique(slots * len(labels) + owner[window]) // len(labels)
-        common = (np.bincount(holders, minlength=len(used)) >= LEAST_HOLDERS).astype(np.float32)
-        sizes = np.maximum(np.bincount(window, minlength=len(owner)), 1)
-        table = self.embeddings[used] * common[:, None]
-        state = [[np.zeros_like(p), np.zeros_like(p)] for p in (table, self.weights, self.bias)]
-        first = np.searchsorted(owner, np.arange(len(labels)))
+    def fit(self, texts: list[str], labels: np.ndarray, shares: np.ndarray, turns: int = 45) -> None:
+        """``texts`` are prepared, ``shares`` weigh them. The worst windows gain weight from turn to turn."""
+        parts, holders, at = [], np.zeros(SLOTS, np.int32), 0
+        while at < len(texts):  # grams are kept in small numbers and parts, for the driver's memory
+            to, size = at, 0
+            while to < len(texts) and (to == at or size < _PIECE):
+                size += len(texts[to])
+                to += 1
+            slots, window, owner = window_grams(*_joined(texts[at:to]))
+            holders += np.bincount(np.unique(slots * (to - at) + owner[window]) // (to - at), minlength=SLOTS).astype(np.int32)
+            parts.append((slice(at, to), slots.astype(np.int32), window.astype(np.int32), owner,
+                          np.maximum(np.bincount(window, minlength=len(owner)), 1), np.searchsorted(owner, np.arange(to - at))))
+            at = to
+        common = (holders >= LEAST_HOLDERS).astype(np.float32)
+        self.embeddings *= common[:, None]
+        state = [[np.zeros_like(p), np.zeros_like(p)] for p in (self.embeddings, self.weights, self.bias)]
         for turn in range(1, turns + 1):
-            sharp = min(8.0, 0.3 * 1.1 ** turn)
-            z = np.bincount(window, (table @ self.weights)[slots], len(owner)) / sizes
-            top = np.maximum.reduceat(z, first)
-            part = np.exp(sharp * (z - top[owner]))
-            part /= np.add.reduceat(part, first)[owner]
-            score = 1 / (1 + np.exp(-np.add.reduceat(part * z, first) - self.bias))
-            error = shares * (score - labels)
-            pull = np.bincount(slots, (error[owner] * part / sizes)[window], len(used)).astype(np.float32) * common
-            steps = (pull[:, None] * self.weights + 1e-7 * table, table.T @ pull, np.float32(error.sum()))
+            sharp, grams = min(8.0, 0.3 * 1.1 ** turn), self.gram_scores()
+            pull, total = np.zeros(SLOTS), 0.0
+            for docs, slots, window, owner, sizes, first in parts:
+                z = np.bincount(window, grams[slots], len(owner)) / sizes
+                weight = np.exp(sharp * (z - np.maximum.reduceat(z, first)[owner]))
+                weight /= np.add.reduceat(weight, first)[owner]
+                score = 1 / (1 + np.exp(-np.add.reduceat(weight * z, first) - self.bias))
+                error = shares[docs] * (score - labels[docs])
+                pull += np.bincount(slots, (error[owner] * weight / sizes)[window], SLOTS)
+                total += error.sum()
+            pull = (pull * common).astype(np.float32)
+            steps = (pull[:, None] * self.weights + 1e-7 * self.embeddings, self.embeddings.T @ pull, np.float32(total))
             new = []
-            for p, g, s in zip((table, self.weights, self.bias), steps, state, strict=True):
+            for p, g, s in zip((self.embeddings, self.weights, self.bias), steps, state, strict=True):
                 s[0] = 0.9 * s[0] + 0.1 * g
                 s[1] = 0.99 * s[1] + 0.01 * g * g
-                new.append(p - 0.05 * (s[0] / (1 - 0.9 ** turn)) / (np.sqrt(s[1] / (1 - 0.99 ** turn)) + 1e-7))
-            table, self.weights, self.bias = new
-        self.embeddings[:] = 0
-        self.embeddings[used] = table
+                new.append(np.asarray(p - 0.05 * (s[0] / (1 - 0.9 ** turn)) / (np.sqrt(s[1] / (1 - 0.99 ** turn)) + 1e-7), np.float32))
+            self.embeddings, self.weights, self.bias = new
 
     def gram_scores(self) -> np.ndarray:
         """What each n-gram adds to a window's score; the mean is linear, so this is all that scoring needs."""
@@ -129,7 +136,7 @@ def fit_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column: st
     taken = [r for label in (0, 1) for r in rows.where(F.col("label") == label).orderBy("order", "text").limit(sample).collect()]
     labels = np.array([r["label"] for r in taken])
     shares = np.array([totals[k] for k in labels]) / np.bincount(labels)[labels] / sum(totals.values())
-    model.fit(*_joined([r["text"] for r in taken]), labels, shares)
+    model.fit([r["text"] for r in taken], labels, shares)
     return model
 
 
