@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import shared_path
+from tillroll.llm.common import shared_path, stored
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.near_copies import link_near_copies
 from tillroll.llm.packing import pack_documents, vocabulary_file
@@ -11,31 +11,40 @@ from tillroll.llm.secret_scan import redact, scan_secrets
 from tillroll.llm.toxicity import THRESHOLD, fit_toxicity, labelled_documents, score_toxicity
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """(row, doc): every document with a number of its own. Ids may be null or repeat, and columns may have any name."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     model = fit_toxicity(labelled_documents(spark, sf_dir))
-    return score_toxicity(docs, model).where(F.col("toxicity") < THRESHOLD).drop("toxicity")
+    scored = score_toxicity(docs.select("text", F.struct("*").alias("doc")), model)
+    return scored.where(F.col("toxicity") < THRESHOLD).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id."""
-    groups = link_near_copies(docs.select("doc_id", "text"))
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id").select(docs.columns)
+    """The first document of each group of near copies."""
+    rows = numbered(docs, "numbered")
+    groups = link_near_copies(rows.select("row", "doc.text"), "row")
+    return rows.join(groups.where("row = component_id").select("row"), "row").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of every secret."""
-    found = scan_secrets(docs).where(F.size("spans") > 0)
-    text = F.when(F.col("spans").isNotNull(), redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    return (docs.join(found, "doc_id", "left").withColumn("text", text)
-            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
+    rows = numbered(docs, "numbered")
+    found = scan_secrets(rows.select("row", "doc.text"), "row").where(F.size("spans") > 0)
+    text = redact(F.col("doc.text"), F.col("spans"))
+    changed = F.col("doc").withField("text", text).withField("n_chars", F.length(text).cast("long"))
+    return (rows.join(found, "row", "left").select(F.when(F.col("spans").isNotNull(), changed).otherwise(F.col("doc")).alias("doc"))
+            .select("doc.*"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(docs.columns))
+    rows = numbered(docs, "numbered")
+    copies = mix_sources(rows.select("row", "doc.text", "doc.source"), "row").where("copies > 0").select("row", "copies")
+    return rows.join(copies, "row").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
