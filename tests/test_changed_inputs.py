@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.features import approx_unique_products
 from tillroll.plans import cleaning, models
+from tillroll.session import table_home
+from tillroll.streaming import versioned
 from tillroll.streaming.lines import StreamPaths, stream_clean_lines
 
 LINE = ("invoice string, stock_code string, description string, quantity long, invoice_date string, "
@@ -47,3 +49,18 @@ def test_a_bad_date_on_a_cancelled_line_fails_the_job(spark, tmp_path):
 def test_small_product_counts_are_exact(spark):
     tx = spark.range(60_000).select((F.col("id") % 20_000).alias("customer_id"), F.col("id").cast("string").alias("stock_code"))
     assert approx_unique_products(tx).where("unique_products_est != 3").count() == 0
+
+
+def test_jobs_run_twice_publish_one_current_table(spark, tmp_path):
+    source = f"{tmp_path}/invoice_lines.parquet"
+    home = table_home(spark, str(tmp_path), "cleaning") + "/clean_lines"
+    lines(spark, range(20)).write.parquet(source)
+    before = cleaning.clean_invoice_lines(spark, str(tmp_path))
+    assert versioned.read_latest(spark, home).count() == 20
+    lines(spark, range(25)).write.mode("overwrite").parquet(source)
+    cleaning.clean_invoice_lines(spark, str(tmp_path))
+    assert versioned.read_latest(spark, home).count() == 25 and before.count() == 20
+    lines(spark, [1]).union(lines(spark, [2], date="soon", invoice="C")).write.mode("overwrite").parquet(source)
+    with pytest.raises(Exception, match="soon"):
+        cleaning.clean_invoice_lines(spark, str(tmp_path))
+    assert versioned.read_latest(spark, home).count() == 25

@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_same
 from tillroll.plans import cleaning as pc
+from tillroll.plans import customers
 from tillroll.plans import features as pf
 from tillroll.plans import reference_sql as sql
 
@@ -20,6 +21,10 @@ CASES = [
     ("rfm_table", pf.rfm_table, sql.RFM_TABLE_SQL),
     ("customer_preview", pf.customer_preview, sql.CUSTOMER_PREVIEW_SQL),
     ("recency_quintile_edges", pf.recency_quintile_edges, sql.RECENCY_QUINTILE_EDGES_SQL),
+    ("cohort_retention", customers.cohort_retention, sql.COHORT_RETENTION_SQL),
+    ("customer_country_mix", customers.customer_country_mix, sql.CUSTOMER_COUNTRY_MIX_SQL),
+    ("net_customer_spend", customers.net_customer_spend, sql.NET_CUSTOMER_SPEND_SQL),
+    ("feature_missing_report", pf.feature_missing_report, sql.FEATURE_MISSING_REPORT_SQL),
     ("describe_rfm", pf.describe_rfm, sql.DESCRIBE_RFM_SQL),
     ("rfm_histogram", pf.rfm_histogram, sql.RFM_HISTOGRAM_SQL),
     ("build_customer_features", pf.build_customer_features, sql.BUILD_CUSTOMER_FEATURES_SQL),
@@ -34,6 +39,6 @@ def test_matches_reference_sql(spark, sf001, name, query, statement):
     assert_same(query(spark, sf001), sf001, statement)
 
 
-@pytest.mark.parametrize("name,query,statement", CASES[:10], ids=[c[0] for c in CASES[:10]])
+@pytest.mark.parametrize("name,query,statement", CASES[:13], ids=[c[0] for c in CASES[:13]])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, query, statement):
     assert_same(query(spark, odd_dir), odd_dir, statement)

@@ -86,8 +86,13 @@ def rfm_from_aggregates(agg: DataFrame) -> DataFrame:
 
 
 def rfm_table(tx: DataFrame) -> DataFrame:
-    """customer_id, recency, frequency, monetary."""
-    return rfm_from_aggregates(customer_aggregates(tx)).select(*RFM_COLUMNS)
+    """customer_id, recency, frequency, monetary.
+
+    The aggregate is kept, because recency needs the latest purchase of all
+    customers first: the lines are read once.
+    """
+    agg = materialize(customer_aggregates(tx).select("customer_id", "last_purchase", "frequency", "spend_micros"))
+    return rfm_from_aggregates(agg).select(*RFM_COLUMNS)
 
 
 def recency_edges_and_count(rfm: DataFrame, quantiles=RECENCY_QUANTILES

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, features, profiling
 from tillroll.reporting import report
-from tillroll.session import work_dir
+from tillroll.session import table_home
 from tillroll.sources import export_files, tables
+from tillroll.streaming import versioned
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +28,8 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning job: profiles and audit reported, clean lines and revenue per day
-    written under a fresh output folder; returns the written clean lines table."""
-    result = run_cleaning(spark, data_dir, work_dir(spark, "cleaning"), log_reports=True)
+    published in place of the previous ones; returns the written clean lines table."""
+    result = run_cleaning(spark, data_dir, table_home(spark, data_dir, "cleaning"), log_reports=True)
     return spark.read.parquet(result.clean_path)
 
 
@@ -105,14 +106,12 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str,
     # Parsing every date fails on a bad one even where cleaning would drop its line.
     cleaning.parse_lines(raw).agg(F.max("invoice_date")).collect()
     clean = cleaning.clean_transactions(raw)
-    clean_path = tables.write_table(clean, f"{out_dir}/clean_lines",
-                                    sort_by=["invoice_date"])
+    clean_path = versioned.publish(clean.orderBy("invoice_date"), f"{out_dir}/clean_lines")
     written = spark.read.parquet(clean_path)
     if log_reports:
         report("clean lines summary", features.transaction_summary(written))
         report("missing values after cleaning", profiling.residual_nulls(written))
-    revenue_path = tables.write_table(features.daily_revenue(written),
-                                      f"{out_dir}/daily_revenue", sort_by=["day"])
+    revenue_path = versioned.publish(features.daily_revenue(written).orderBy("day"), f"{out_dir}/daily_revenue")
     return CleaningResult(
         clean_path=clean_path,
         daily_revenue_path=revenue_path,
@@ -124,10 +123,11 @@ def run_cleaning(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw CSV export files parsed into typed invoice lines, one row per record."""
-    return export_files.parse_exports(tables.read_retail_exports(spark, data_dir))
+    """Parse the raw CSV export files into typed invoice lines, one row per record, and publish them as a table."""
+    parsed = export_files.parse_exports(tables.read_retail_exports(spark, data_dir))
+    return spark.read.parquet(versioned.publish(parsed, table_home(spark, data_dir, "raw_export_lines")))
 
 
 def clean_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines with line totals from the parsed export files."""
-    return export_files.clean_export_lines(ingest_export_files(spark, data_dir))
+    return export_files.clean_export_lines(export_files.parse_exports(tables.read_retail_exports(spark, data_dir)))

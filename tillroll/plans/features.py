@@ -5,14 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators import features as feat
 from tillroll.operators import profiling
 from tillroll.plans.cleaning import clean_lines
 from tillroll.reporting import report
-from tillroll.session import work_dir
-from tillroll.sources import tables
+from tillroll.session import table_home
+from tillroll.streaming import versioned
 
 RFM_METRICS = ["recency", "frequency", "monetary"]
 
@@ -54,16 +53,15 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature job: writes the customer feature table under a fresh output folder,
-    reports statistics, score range and churn balance, and returns the written table."""
-    out = work_dir(spark, "features")
-    path = tables.write_table(customer_features(spark, data_dir), f"{out}/customer_features")
-    written = spark.read.parquet(path)
-    report("feature statistics", profiling.describe_numeric(written, RFM_METRICS,
-                                                            "customer_id"))
-    report("rfm score range", feat.rfm_score_range(written))
-    report("churn balance", feat.churn_summary(written))
-    return written
+    """The feature job: publishes the customer feature table in place of the previous one,
+    reports on it, and returns the written table."""
+    home = table_home(spark, data_dir, "features")
+    return spark.read.parquet(write_features(clean_lines(spark, data_dir), home, log_reports=True).features_path)
+
+
+def feature_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values in each column of the feature table, with their total."""
+    return profiling.residual_nulls(customer_features(spark, data_dir))
 
 
 def churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,32 +91,27 @@ class FeatureResult:
     statistics: DataFrame
     score_range: DataFrame
     churn_balance: DataFrame
+    missing: DataFrame
 
 
-def run_features(spark: SparkSession, clean_path: str, out_dir: str,
-                 log_reports: bool = False) -> FeatureResult:
-    """The whole feature job over a written clean lines table.
+def write_features(clean: DataFrame, out_dir: str, log_reports: bool = False) -> FeatureResult:
+    """The whole feature job over clean lines.
 
-    Fails with ``RepeatedEdgesError`` before writing anything if recency
-    quintile edges repeat. Writes the feature table (replacing the previous
-    one) and returns the reports on the written table.
+    Fails with ``RepeatedEdgesError`` before writing anything if recency quintile
+    edges repeat. Publishes the feature table and returns the reports on it.
     """
-    clean = spark.read.parquet(clean_path)
-    features = feat.customer_features(clean)
-    path = tables.write_table(features, f"{out_dir}/customer_features")
-    written = spark.read.parquet(path)
+    path = versioned.publish(feat.customer_features(clean), f"{out_dir}/customer_features")
+    written = clean.sparkSession.read.parquet(path)
     result = FeatureResult(
         features_path=path,
         statistics=profiling.describe_numeric(written, RFM_METRICS, "customer_id"),
         score_range=feat.rfm_score_range(written),
         churn_balance=feat.churn_summary(written),
+        missing=profiling.residual_nulls(written),
     )
     if log_reports:
         report("feature statistics", result.statistics)
         report("rfm score range", result.score_range)
         report("churn balance", result.churn_balance)
+        report("missing values in features", result.missing)
     return result
-
-
-def features_from_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*[F.col(c) for c in feat.FEATURE_COLUMNS])

@@ -245,3 +245,64 @@ SELECT customer_id,
        row_number() OVER (ORDER BY frequency, customer_id) AS frequency_rank,
        row_number() OVER (ORDER BY monetary, customer_id) AS monetary_rank
 FROM rfm"""
+
+COHORT_RETENTION_SQL = "WITH" + CLEAN_LINES_CTE + """,
+months AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month FROM clean_lines),
+firsts AS (SELECT customer_id, min(month) AS cohort_month FROM months GROUP BY ALL),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM firsts GROUP BY ALL),
+grid AS (
+  SELECT cohort_month, cohort_customers,
+         unnest(range(0, date_diff('month', cohort_month, (SELECT max(month) FROM months)) + 1)) AS month_no
+  FROM sizes
+),
+active AS (
+  SELECT cohort_month, date_diff('month', cohort_month, month) AS month_no, count(*) AS n
+  FROM months JOIN firsts USING (customer_id) GROUP BY ALL
+)
+SELECT cohort_month, month_no, cohort_customers, coalesce(n, 0) AS active_customers,
+       100.0 * coalesce(n, 0) / cohort_customers AS retention_pct
+FROM grid LEFT JOIN active USING (cohort_month, month_no)"""
+
+CUSTOMER_COUNTRY_MIX_SQL = "WITH" + CLEAN_LINES_CTE + """,
+several AS (SELECT customer_id, count(DISTINCT country) > 1 AS s FROM clean_lines GROUP BY ALL)
+SELECT country, count(DISTINCT customer_id) AS customers, sum(micros) / 1000000 AS revenue,
+       100.0 * count(DISTINCT customer_id) FILTER (WHERE s) / count(DISTINCT customer_id) AS multi_country_customers_pct,
+       100.0 * coalesce(sum(micros) FILTER (WHERE s), 0) / sum(micros) AS multi_country_revenue_pct
+FROM clean_lines JOIN several USING (customer_id) GROUP BY country"""
+
+_NUMBER_OF_NULLS = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS missing_count FROM features"
+    for c in ("customer_id", "recency", "frequency", "monetary", "r_score", "f_score", "m_score", "rfm_score",
+              "churned", "avg_order_value", "unique_products", "unique_countries"))
+
+FEATURE_MISSING_REPORT_SQL = "WITH" + FEATURES_CTE + f""",
+missing AS ({_NUMBER_OF_NULLS})
+SELECT *, (SELECT sum(missing_count) FROM missing) AS total_missing FROM missing"""
+
+
+def _pounds(micros: str) -> str:
+    return f"sign({micros}) * CAST({_half_even(f'abs({micros})', '10000')} AS DOUBLE) / 100.0"
+
+
+NET_CUSTOMER_SPEND_SQL = "WITH" + CLEAN_LINES_CTE + f""",
+back AS (
+  SELECT invoice AS cancellation, sum(-quantity * CAST(round(price * 1000000) AS BIGINT)) AS micros
+  FROM (SELECT DISTINCT * EXCLUDE rule FROM flagged) WHERE quantity < 0 AND price > 0 AND NOT isnan(price) GROUP BY ALL
+),
+links AS (
+  SELECT cancellation, original_invoice FROM invoice_returns
+  QUALIFY row_number() OVER (PARTITION BY cancellation ORDER BY return_id DESC) = 1
+),
+buyers AS (SELECT invoice AS original_invoice, min(customer_id) AS customer_id FROM clean_lines GROUP BY ALL),
+refunds AS (
+  SELECT customer_id, sum(micros) AS micros, count(*) AS n
+  FROM back JOIN links USING (cancellation) JOIN buyers USING (original_invoice) GROUP BY ALL
+),
+gross AS (SELECT customer_id, sum(micros) AS micros FROM clean_lines GROUP BY ALL),
+sums AS (
+  SELECT customer_id, gross.micros AS gross, coalesce(refunds.micros, 0) AS back, coalesce(n, 0) AS n
+  FROM gross LEFT JOIN refunds USING (customer_id)
+)
+SELECT customer_id, {_pounds("gross")} AS gross_spend, {_pounds("back")} AS refunded,
+       {_pounds("(gross - back)")} AS net_spend, n AS cancellations
+FROM sums"""

@@ -14,7 +14,7 @@ from tillroll.operators import attribution, metrics, reports, segmentation
 from tillroll.operators import churn as churn_ops
 from tillroll.plans import models
 from tillroll.plans.cleaning import run_cleaning
-from tillroll.plans.features import run_features
+from tillroll.plans.features import write_features
 from tillroll.session import materialize, work_dir
 from tillroll.sources import tables
 
@@ -153,7 +153,7 @@ def run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     cleaned = run_cleaning(spark, data_dir, f"{out_dir}/cleaning")
     written += [("clean", "clean_lines", cleaned.clean_path),
                 ("clean", "daily_revenue", cleaned.daily_revenue_path)]
-    feats = run_features(spark, cleaned.clean_path, f"{out_dir}/features")
+    feats = write_features(spark.read.parquet(cleaned.clean_path), f"{out_dir}/features")
     written.append(("features", "customer_features", feats.features_path))
     modelled = run_model_job(spark, feats.features_path, f"{out_dir}/model")
     written += [("model", "scored_customers", modelled.scored_path),

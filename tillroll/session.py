@@ -10,6 +10,7 @@ temporary directory.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -76,6 +77,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def table_home(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the jobs over ``data_dir`` publish the table ``name``; the same folder in every session of a cluster."""
+    ensure_checkpoint_dir(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{root.rstrip('/')}/tillroll-tables/{source}/{name}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
 

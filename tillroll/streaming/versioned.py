@@ -9,6 +9,8 @@ the same version from the same input; readers only see committed versions.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,16 @@ def commit_version(df: DataFrame, table: str, version: int) -> None:
         "append").parquet(f"{table}/_commits")
 
 
+def publish(df: DataFrame, table: str) -> str:
+    """Make ``df`` the current version of ``table`` and return its path.
+
+    Readers of the version before keep their files; one that failed half way is never current.
+    """
+    version = time.time_ns()
+    commit_version(df, table, version)
+    return f"{table}/v/{version}"
+
+
 def upsert(current: DataFrame | None, changes: DataFrame, key: str) -> DataFrame:
     """Rows of ``current`` whose key is not in ``changes``, plus all of ``changes``."""
     if current is None:
