@@ -11,7 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -155,9 +155,13 @@ class KMeansFit:
 
 
 def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int, tol: float):
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
-                predictionCol="_k", initMode="k-means||")
-    model = km.fit(vectors)
+    while True:
+        km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
+                    predictionCol="_k", initMode="k-means||")
+        model = km.fit(vectors)
+        if model.summary.numIter < max_iter:
+            break
+        max_iter *= 4  # the centres still moved, so they are not yet the means of their members
     sizes = model.summary.clusterSizes
     if len(model.clusterCenters()) < k or any(s == 0 for s in sizes):
         return None
@@ -171,17 +175,18 @@ def kmeans_vectors(z: DataFrame) -> DataFrame:
 
 
 def fit_kmeans_multi(z: DataFrame, ks=(4,), n_init: int = 10, seed: int = 42,
-                     max_iter: int = 300, tol: float = 0.0,
+                     max_iter: int = 300, tol: float = 1e-9,
                      parallelism: int = 8, rows_per_partition: int = 200_000
                      ) -> dict[int, KMeansFit]:
     """Best of ``n_init`` seeded k-means|| starts for each k, by within-cluster cost.
 
     The vectors are cached once, in about one partition per
     ``rows_per_partition`` customers so each Lloyd round is a job of a few
-    well-filled tasks, and the starts run as concurrent Spark jobs. ``tol=0``
-    runs Lloyd iterations until no centre moves (or ``max_iter``), so each
-    centre is the mean of its members. Starts that leave a cluster empty are
-    discarded.
+    well-filled tasks, and the starts run as concurrent Spark jobs. Each start
+    goes on until no centre moves by more than ``tol``, so each centre is the
+    mean of its members; one that needs more than ``max_iter`` rounds is run again
+    with more. Starts that leave a cluster empty are discarded; a k all of whose
+    starts do is absent.
     """
     n = z.count()
     parts = max(1, min(int(z.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")),
@@ -208,6 +213,11 @@ def order_centres_by_recency(centres):
     return sorted(centres, key=lambda c: (c[0], c[1], c[2]))
 
 
+def load_centres(path: str) -> list[tuple[float, ...]]:
+    """Centres of a saved k-means model, in the order that numbers the clusters."""
+    return order_centres_by_recency([tuple(map(float, c)) for c in KMeansModel.load(path).clusterCenters()])
+
+
 def name_rule(r: Column, f: Column) -> Column:
     """First matching rule on a cluster's unrounded mean recency and frequency."""
     return (F.when((r < CHAMPION_MAX_RECENCY) & (f > CHAMPION_MIN_FREQUENCY), F.lit(CHAMPIONS))

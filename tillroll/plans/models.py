@@ -88,7 +88,9 @@ def fit_segmentation_on(features: DataFrame, k: int = 4, n_init: int = 10,
     """Scaler statistics and the best of ``n_init`` k-means fits on customer features."""
     rfm = features.select("customer_id", "recency", "frequency", "monetary")
     z, stats = segmentation.scaled_rfm(rfm)
-    best = segmentation.fit_kmeans_multi(z, ks=(k,), n_init=n_init, seed=seed)[k]
+    best = segmentation.fit_kmeans_multi(z, ks=(k,), n_init=n_init, seed=seed).get(k)
+    if best is None:
+        raise ValueError(f"the customers do not fill {k} clusters")
     centres = segmentation.order_centres_by_recency(best.centres)
     return Segmentation(stats, centres, best.cost, best.model)
 
@@ -128,16 +130,21 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
                                              "cluster", "segment")
 
 
+def elbow_on(features: DataFrame, seg: Segmentation, ks=ELBOW_KS, n_init: int = 10,
+             seed: int = 42) -> list[tuple[int, float]]:
+    """(k, cost) of the best fit for each k; that of ``seg`` is not fitted again."""
+    z = segmentation.standardize(segmentation.log_features(features), seg.stats)
+    known = len(seg.centres)
+    fits = segmentation.fit_kmeans_multi(z, ks=[k for k in ks if k != known], n_init=n_init, seed=seed)
+    return sorted(segmentation.elbow_curve(fits) + [(k, seg.cost) for k in ks if k == known])
+
+
 def kmeans_elbow(spark: SparkSession, data_dir: str, ks=ELBOW_KS, n_init: int = 10,
                  seed: int = 42) -> DataFrame:
     """Within-cluster sum of squares of the best of ten fits for each k."""
     def build():
-        rfm = customer_table(spark, data_dir).select("customer_id", "recency", "frequency",
-                                                      "monetary")
-        z, _ = segmentation.scaled_rfm(rfm)
-        fits = segmentation.fit_kmeans_multi(z, ks=ks, n_init=n_init, seed=seed,
-                                             parallelism=8)
-        return segmentation.elbow_curve(fits)
+        return elbow_on(customer_table(spark, data_dir), fitted_segmentation(spark, data_dir, 4, n_init, seed),
+                        ks, n_init, seed)
     curve = _memo(spark, ("elbow", data_dir, tuple(ks), n_init, seed), build)
     return spark.createDataFrame(curve, "k int, inertia double")
 
@@ -289,11 +296,8 @@ def save_fitted_models(spark: SparkSession, seg: Segmentation, fit: ChurnFit,
                        segmented_customers: DataFrame, folder: str) -> SavedModels:
     """Persist fitted models: statistics and names as Parquet, models in MLlib format."""
     scaler_path = tables.write_table(seg.stats.to_frame(spark), f"{folder}/scaler_statistics")
-    centres = spark.createDataFrame(
-        [(i, *map(float, c)) for i, c in enumerate(seg.centres)],
-        "cluster int, c_recency double, c_frequency double, c_monetary double")
-    kmeans_path = tables.write_table(centres, f"{folder}/kmeans_centres")
-    seg.model.write().overwrite().save(f"{folder}/kmeans_model")
+    kmeans_path = f"{folder}/kmeans_model"
+    seg.model.write().overwrite().save(kmeans_path)
     names = segmentation.name_clusters(segmented_customers)
     names_path = tables.write_table(names, f"{folder}/segment_names")
     churn_path = churn.save_model(fit.model, f"{folder}/churn_model")
@@ -304,8 +308,7 @@ def score_with_saved_models(spark: SparkSession, features: DataFrame,
                             saved: SavedModels) -> DataFrame:
     """Re-score customer features with reloaded models only (no refit)."""
     stats = segmentation.ScalerStats.from_frame(spark.read.parquet(saved.scaler_path))
-    centres = [(r["c_recency"], r["c_frequency"], r["c_monetary"]) for r in
-               spark.read.parquet(saved.kmeans_path).orderBy("cluster").collect()]
+    centres = segmentation.load_centres(saved.kmeans_path)
     names = spark.read.parquet(saved.names_path)
     model = churn.load_model(saved.churn_path)
     z = segmentation.standardize(segmentation.log_features(features), stats)

@@ -54,10 +54,7 @@ def run_model_job(spark: SparkSession, features_path: str, out_dir: str,
         spark, fit.model, split.where(F.col("split") == "train"),
         f"{out_dir}/models/explained_copy")
     attr_path = tables.write_table(attr, f"{out_dir}/churn_attributions")
-    z, _ = segmentation.scaled_rfm(feats.select("customer_id", "recency", "frequency",
-                                                "monetary"))
-    elbow = segmentation.elbow_curve(segmentation.fit_kmeans_multi(z, ks=elbow_ks,
-                                                                   parallelism=8))
+    elbow = models.elbow_on(feats, seg, elbow_ks)
     written = spark.read.parquet(scored_path)
     return ModelResult(
         scored_path=scored_path, saved=saved, holdout=holdout, report=report,
@@ -66,25 +63,20 @@ def run_model_job(spark: SparkSession, features_path: str, out_dir: str,
         elbow=elbow, clusters=segmentation.cluster_summary(written))
 
 
-def dashboard_cards(scored: DataFrame, actions: DataFrame) -> DataFrame:
+def dashboard_cards(scored: DataFrame, actions: DataFrame, importance: DataFrame) -> DataFrame:
     """Every number the dashboard shows, as (page, widget, selection, label, value).
 
     Overview KPIs; per-segment counts, spend and KPIs for every filter choice;
     risk band counts and shares, band by segment, and the probability
-    histogram. Each part is one small aggregate over the scored table.
+    histogram; and how much each model input drives the churn scores. Each part is
+    one small aggregate over the scored table, which should be a stored one.
     """
     def cards(df: DataFrame, page: str, widget: str, selection, label_cols, value_cols):
-        parts = []
-        for v in value_cols:
-            label = F.concat_ws(" / ", *[F.col(c).cast("string") for c in label_cols], F.lit(v)) \
-                if label_cols else F.lit(v)
-            parts.append(df.select(F.lit(page).alias("page"), F.lit(widget).alias("widget"),
-                                   selection.alias("selection"), label.alias("label"),
-                                   F.col(v).cast("double").alias("value")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        values = F.array(*[F.struct(
+            F.concat_ws(" / ", *[F.col(c).cast("string") for c in label_cols], F.lit(v)).alias("label"),
+            F.col(v).cast("double").alias("value")) for v in value_cols])
+        return df.select(F.lit(page).alias("page"), F.lit(widget).alias("widget"),
+                         selection.alias("selection"), F.inline(values))
 
     allsel = F.lit(reports.ALL)
     pieces = [
@@ -108,6 +100,7 @@ def dashboard_cards(scored: DataFrame, actions: DataFrame) -> DataFrame:
               ["segment", "churn_risk"], ["customers"]),
         cards(reports.probability_histogram(scored), "Churn Risk", "probability_histogram",
               allsel, ["bin"], ["customers"]),
+        cards(importance, "Churn Risk", "feature_importance", allsel, ["feature"], ["mean_abs_shap"]),
     ]
     out = pieces[0]
     for p in pieces[1:]:
@@ -123,21 +116,19 @@ class Exports:
 
 
 def write_exports(scored: DataFrame, actions: DataFrame, out_dir: str) -> Exports:
-    """The dashboard's downloads and the CRM hand-off, each as one CSV file with a header.
+    """The dashboard's downloads and the CRM hand-off, as CSV with a header.
 
-    One file per segment selection (All and each segment), the high-risk list,
-    and the retention targets. Lists are people-sized hand-offs, so each is
-    merged into a single file.
+    One folder of part files per segment selection (All and each segment) and for the
+    high-risk list, which grow with the customers, and one file of retention targets.
     """
     result = Exports()
     options = [r["segment"] for r in reports.segment_options(scored).collect()]
     for seg in options:
         name = reports.segment_export_name(seg)
         result.segment_files[seg] = tables.write_csv(
-            reports.segment_export(scored, seg), f"{out_dir}/{name}", single_file=True)
+            reports.segment_export(scored, seg), f"{out_dir}/{name}")
     result.risk_file = tables.write_csv(reports.risk_export(scored, "High"),
-                                        f"{out_dir}/{reports.RISK_EXPORT_NAME}",
-                                        single_file=True)
+                                        f"{out_dir}/{reports.RISK_EXPORT_NAME}")
     targets = reports.retention_targets(scored, actions).orderBy("position")
     result.retention_file = tables.write_csv(targets, f"{out_dir}/retention_targets.csv",
                                              single_file=True)
@@ -160,7 +151,7 @@ def run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
                 ("model", "churn_attributions", modelled.attributions_path)]
     scored = spark.read.parquet(modelled.scored_path)
     actions = tables.read_segment_actions(spark, data_dir)
-    cards_path = tables.write_table(dashboard_cards(scored, actions),
+    cards_path = tables.write_table(dashboard_cards(scored, actions, modelled.importance),
                                     f"{out_dir}/reports/dashboard_cards")
     written.append(("reports", "dashboard_cards", cards_path))
     exports = write_exports(scored, actions, f"{out_dir}/exports")
@@ -181,6 +172,10 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's numbers over the model-scored customers (see ``dashboard_cards``)."""
-    scored = models.scored_customers(spark, data_dir)
-    return dashboard_cards(scored, tables.read_segment_actions(spark, data_dir))
+    """The dashboard over the model-scored customers: returns its numbers (see
+    ``dashboard_cards``) and writes its lists as downloads (see ``write_exports``)."""
+    out = work_dir(spark, "dashboard")
+    scored = spark.read.parquet(tables.write_table(models.scored_customers(spark, data_dir), f"{out}/scored_customers"))
+    actions = tables.read_segment_actions(spark, data_dir)
+    write_exports(scored, actions, f"{out}/downloads")
+    return dashboard_cards(scored, actions, models.attribution_importance(spark, data_dir))
