@@ -8,11 +8,11 @@ documents. Unseen spellings share n-grams with known words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +27,8 @@ SAMPLE = 1500
 #: Scores from here on count as toxic.
 THRESHOLD = 0.3
 
-_PIECE = 1 << 20
+#: Characters scored at a time, and most words of a text; the latter is a multiple of WINDOW.
+_PIECE, _MOST_WORDS = 1 << 20, WINDOW << 16
 
 
 def prepared(text: Column) -> Column:
@@ -35,19 +36,12 @@ def prepared(text: Column) -> Column:
     return F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
 
 
-def window_grams(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots of all n-grams, the window of each, and the text of each window.
-
-    ``text`` holds prepared texts in UTF-8, ``starts`` their offsets with the end.
-    """
+def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of all n-grams of the words, with a space at either end, and the number of each one's word."""
+    text = np.frombuffer(f" {'  '.join(words)} ".encode(), np.uint8)
     space = text == 32
-    word = np.cumsum(space)
-    owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    window = (word - word[starts[:-1]][owner]) // WINDOW
-    new = np.ones(len(text), bool)
-    new[1:] = (window[1:] != window[:-1]) | (owner[1:] != owner[:-1])
-    number = np.cumsum(new) - 1
-    slots, windows = [], []
+    word = (np.cumsum(space) - 1) // 2
+    slots, owners = [], []
     total = text.astype(np.uint64)
     key, factor = total.copy(), 1
     inner = np.zeros(len(text), bool)  # a space within the n-gram, at neither end
@@ -58,9 +52,46 @@ def window_grams(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
         if n in LENGTHS:
             at = np.flatnonzero(~inner)
             mixed = (key[at] + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)
-            slots.append((mixed >> np.uint64(45)).astype(np.int64))
-            windows.append(number[at + 1])
-    return np.concatenate(slots), np.concatenate(windows), owner[new]
+            slots.append((mixed >> np.uint64(45)).astype(np.int32))
+            owners.append(word[at].astype(np.int32))
+    return np.concatenate(slots), np.concatenate(owners)
+
+
+class Windows:
+    """Texts as numbers of their distinct words, cut into windows; ``first`` has the first window of each text."""
+
+    def __init__(self, texts: Iterable[str]):
+        number: defaultdict[str, int] = defaultdict()
+        number.default_factory = number.__len__
+        ids = [np.fromiter(map(number.__getitem__, t.split(" ")[1:]), np.int32) for t in texts]
+        lengths = np.array([len(x) for x in ids])
+        self.first = np.concatenate([[0], np.cumsum(-(-lengths // WINDOW))])[:-1]
+        self.texts, self.words = ids, np.concatenate(ids)
+        self.starts = np.concatenate([np.arange(0, n, WINDOW) + at for n, at in zip(lengths, np.cumsum(lengths) - lengths, strict=True)])
+        self.slots, self.owners = word_grams(list(number))
+        self.grams = np.bincount(self.owners, minlength=len(number))
+        self.sizes = np.maximum(np.add.reduceat(self.grams[self.words], self.starts), 1)
+
+    def means(self, grams: np.ndarray) -> np.ndarray:
+        """The mean score of each window's n-grams."""
+        words = np.bincount(self.owners, grams[self.slots], len(self.grams))
+        return np.add.reduceat(words[self.words], self.starts) / self.sizes
+
+    def pull(self, windows: np.ndarray) -> np.ndarray:
+        """What each slot gets if every n-gram of a window gets the window's value."""
+        each = np.repeat(windows, np.diff(self.starts, append=len(self.words)))
+        words = np.bincount(self.words, each, len(self.grams))
+        return np.bincount(self.slots, words[self.owners], SLOTS)
+
+    def holders(self) -> np.ndarray:
+        """How many texts hold each slot."""
+        order = np.argsort(self.owners, kind="stable")
+        slots, ends = self.slots[order], np.cumsum(self.grams)
+        out = np.zeros(SLOTS, np.int32)
+        for words in map(np.unique, self.texts):
+            n = self.grams[words]
+            out[np.unique(slots[np.repeat(ends[words] - np.cumsum(n), n) + np.arange(n.sum())])] += 1
+        return out
 
 
 class SubwordSoftmax:
@@ -74,50 +105,34 @@ class SubwordSoftmax:
 
     def fit(self, texts: list[str], labels: np.ndarray, shares: np.ndarray, turns: int = 45) -> None:
         """``texts`` are prepared, ``shares`` weigh them. The worst windows gain weight from turn to turn."""
-        parts, holders, at = [], np.zeros(SLOTS, np.int32), 0
-        while at < len(texts):  # grams are kept in small numbers and parts, for the driver's memory
-            to, size = at, 0
-            while to < len(texts) and (to == at or size < _PIECE):
-                size += len(texts[to])
-                to += 1
-            slots, window, owner = window_grams(*_joined(texts[at:to]))
-            holders += np.bincount(np.unique(slots * (to - at) + owner[window]) // (to - at), minlength=SLOTS).astype(np.int32)
-            parts.append((slice(at, to), slots.astype(np.int32), window.astype(np.int32), owner,
-                          np.maximum(np.bincount(window, minlength=len(owner)), 1), np.searchsorted(owner, np.arange(to - at))))
-            at = to
-        common = (holders >= LEAST_HOLDERS).astype(np.float32)
-        self.embeddings *= common[:, None]
-        state = [[np.zeros_like(p), np.zeros_like(p)] for p in (self.embeddings, self.weights, self.bias)]
+        windows = Windows(texts)
+        first, owner = windows.first, np.repeat(np.arange(len(texts)), np.diff(windows.first, append=len(windows.starts)))
+        common = np.flatnonzero(windows.holders() >= LEAST_HOLDERS)
+        embeddings, grams = self.embeddings[common], np.zeros(SLOTS, np.float32)
+        state = [[np.zeros_like(p), np.zeros_like(p)] for p in (embeddings, self.weights, self.bias)]
         for turn in range(1, turns + 1):
-            sharp, grams = min(8.0, 0.3 * 1.1 ** turn), self.gram_scores()
-            pull, total = np.zeros(SLOTS), 0.0
-            for docs, slots, window, owner, sizes, first in parts:
-                z = np.bincount(window, grams[slots], len(owner)) / sizes
-                weight = np.exp(sharp * (z - np.maximum.reduceat(z, first)[owner]))
-                weight /= np.add.reduceat(weight, first)[owner]
-                score = 1 / (1 + np.exp(-np.add.reduceat(weight * z, first) - self.bias))
-                error = shares[docs] * (score - labels[docs])
-                pull += np.bincount(slots, (error[owner] * weight / sizes)[window], SLOTS)
-                total += error.sum()
-            pull = (pull * common).astype(np.float32)
-            steps = (pull[:, None] * self.weights + 1e-7 * self.embeddings, self.embeddings.T @ pull, np.float32(total))
+            grams[common] = embeddings @ self.weights
+            sharp, z = min(8.0, 0.3 * 1.1 ** turn), windows.means(grams)
+            weight = np.exp(sharp * (z - np.maximum.reduceat(z, first)[owner]))
+            weight /= np.add.reduceat(weight, first)[owner]
+            error = shares * (1 / (1 + np.exp(-np.add.reduceat(weight * z, first) - self.bias)) - labels)
+            pull, total = windows.pull(error[owner] * weight / windows.sizes), error.sum()
+            pull = pull[common].astype(np.float32)
+            steps = (pull[:, None] * self.weights + 1e-7 * embeddings, embeddings.T @ pull, np.float32(total))
             new = []
-            for p, g, s in zip((self.embeddings, self.weights, self.bias), steps, state, strict=True):
+            for p, g, s in zip((embeddings, self.weights, self.bias), steps, state, strict=True):
                 s[0] = 0.9 * s[0] + 0.1 * g
                 s[1] = 0.99 * s[1] + 0.01 * g * g
                 new.append(np.asarray(p - 0.05 * (s[0] / (1 - 0.9 ** turn)) / (np.sqrt(s[1] / (1 - 0.99 ** turn)) + 1e-7), np.float32))
-            self.embeddings, self.weights, self.bias = new
+            embeddings, self.weights, self.bias = new
+        self.embeddings[:] = 0
+        self.embeddings[common] = embeddings
 
     def gram_scores(self) -> np.ndarray:
         """What each n-gram adds to a window's score; the mean is linear, so this is all that scoring needs."""
         return (self.embeddings @ self.weights).astype(np.float32)
 
 
-def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    parts = [t.encode() for t in texts]
-    return np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
-
-
 def fit_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  label_column: str = "toxic", sample: int = SAMPLE) -> SubwordSoftmax:
     """Train on at most ``sample`` documents of each class, chosen by a hash of the id.
@@ -140,13 +155,30 @@ def fit_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column: st
     return model
 
 
-def document_scores(text: np.ndarray, starts: np.ndarray, grams: np.ndarray, bias: float) -> np.ndarray:
-    """Score from 0 to 1 of each prepared text."""
-    slots, window, owner = window_grams(text, starts)
-    z = np.bincount(window, grams[slots], len(owner)) / np.maximum(np.bincount(window, minlength=len(owner)), 1)
-    worst = np.full(len(starts) - 1, -np.inf)
-    np.maximum.at(worst, owner, z)
-    return 1 / (1 + np.exp(-worst - bias))
+def worst_windows(texts: list[str], grams: np.ndarray) -> np.ndarray:
+    """Score of the worst window of each prepared text, given what each n-gram adds."""
+    windows = Windows(texts)
+    return np.maximum.reduceat(windows.means(grams), windows.first)
+
+
+def _parts(texts: Iterable[str]) -> Iterator[tuple[list[int], list[str]]]:
+    """Texts and their numbers, about a million characters at a time; a very long text is cut between windows."""
+    rows, parts, size = [], [], 0
+    for k, text in enumerate(texts):
+        while text:
+            rest = ""
+            if text.count(" ") > _MOST_WORDS + 1:
+                *words, rest = text.split(" ", _MOST_WORDS + 1)
+                text, rest = " ".join(words), " " + rest
+            rows.append(k)
+            parts.append(text)
+            size += len(text)
+            if size > _PIECE:
+                yield rows, parts
+                rows, parts, size = [], [], 0
+            text = rest
+    if parts:
+        yield rows, parts
 
 
 def score_toxicity(docs: DataFrame, model: SubwordSoftmax, text_column: str = "text") -> DataFrame:
@@ -157,14 +189,10 @@ def score_toxicity(docs: DataFrame, model: SubwordSoftmax, text_column: str = "t
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         grams, bias = shared.value
         for batch in texts:
-            column = pa.array(batch, pa.large_string())
-            ends = np.frombuffer(column.buffers()[1], np.int64)[: len(column) + 1]
-            buffer, out, at = np.frombuffer(column.buffers()[2], np.uint8), [], 0
-            while at < len(column):  # about a megabyte at a time, at least one text
-                to = max(at + 1, int(np.searchsorted(ends, ends[at] + _PIECE, "right")) - 1)
-                out.append(document_scores(buffer[ends[at]: ends[to]], ends[at: to + 1] - ends[at], grams, bias))
-                at = to
-            yield pd.Series(np.concatenate(out) if out else np.empty(0))
+            worst = np.full(len(batch), -np.inf)
+            for rows, parts in _parts(batch):
+                np.maximum.at(worst, rows, worst_windows(parts, grams))
+            yield pd.Series(1 / (1 + np.exp(-worst - bias)))
 
     return docs.withColumn("toxicity", score(prepared(F.col(text_column))))
 
