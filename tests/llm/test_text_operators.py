@@ -85,14 +85,27 @@ def test_toxicity_learns_word_parts(spark):
         if i % 3 == 0:  # a made-up insult with changing endings
             words[rng.integers(40)] = "grubbel" + rng.choice(["a", "ine", "ox", "ut"])
         rows.append((i, " ".join(words), int(i % 3 == 0)))
-    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    rows += [(None, "ab1cd", 1), (1, rows[1][1], None), (900, "a label without a text of its own", None)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(labelled.drop("toxic"), labelled.drop("text"))
     test = spark.createDataFrame([(1, "ab3cd ab9cd grubbelist ab7cd"), (2, "ab3cd ab9cd ab77cd"), *ODD], DOCS)
     scores = [r.toxicity for r in toxicity.score_toxicity(test, model).collect()]
     assert scores[0] >= 0.3 > max(scores[1:]) and min(scores) >= 0
-    blank = toxicity.fit_toxicity(spark.createDataFrame([(1, "x", None)], "doc_id long, text string, toxic int"))
+    blank = toxicity.fit_toxicity(test, spark.createDataFrame([(1, None)], "doc_id long, toxic int"))
     assert {r.toxicity < 0.3 for r in toxicity.score_toxicity(test, blank).collect()} == {True}
 
 
+def test_very_long_texts_score_as_a_whole(monkeypatch):
+    grams = np.random.default_rng(3).normal(size=toxicity.SLOTS).astype(np.float32)
+    texts = [f" {' '.join(map(str, range(k, k + n)))} " for k, n in enumerate([1, 5, 6, 7, 40, 600])]
+    whole = toxicity.worst_windows(texts, grams)
+    monkeypatch.setattr(toxicity, "_MOST_WORDS", 2 * toxicity.WINDOW)
+    worst = np.full(len(texts), -np.inf)
+    for rows, parts in toxicity._parts(texts):
+        np.maximum.at(worst, rows, toxicity.worst_windows(parts, grams))
+    assert worst == pytest.approx(whole)
+
+
 def test_licences_ignore_case_copyright_lines_and_spelling(spark):
     mit = "Copyright (c) 1999 A. Person\n\n" + licences.KNOWN[0][1].upper().replace("SUBLICENSE", "sublicence").replace("\n", " ")
     docs = spark.createDataFrame([(1, mit), (2, "text\nReleased under the MIT licence!\nmore"), *ODD], DOCS)

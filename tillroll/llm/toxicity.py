@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import id_remainder, read_columns
+from tillroll.llm.common import id_remainder, read_columns, stored
 
 #: Lengths of n-grams in bytes, words of a window, and slots for hashed n-grams.
 LENGTHS, WINDOW, SLOTS = (3, 4, 5), 6, 1 << 19
@@ -133,25 +133,29 @@ class SubwordSoftmax:
         return (self.embeddings @ self.weights).astype(np.float32)
 
 
-def fit_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  label_column: str = "toxic", sample: int = SAMPLE) -> SubwordSoftmax:
-    """Train on at most ``sample`` documents of each class, chosen by a hash of the id.
+    """Train on at most ``sample`` labelled documents of each class, chosen by a hash of the id.
 
-    Rows with a null label do not count. Without documents of both classes the model
-    is blank and finds nothing toxic.
+    Null ids and labels do not count. An id with several labels has the highest, one
+    with several texts the first in order. Without documents of both classes the
+    model is blank and finds nothing toxic.
     """
-    rows = labelled.where(F.col(label_column).isNotNull()).select(
-        prepared(F.col(text_column)).alias("text"), (F.col(label_column) > 0).cast("int").alias("label"),
-        F.xxhash64(id_column).alias("order"))
-    totals = dict(rows.groupBy("label").count().collect())
+    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    labelled = stored(labels.where(F.col(label_column).isNotNull()).groupBy(F.col(id_column).alias("id"))
+                      .agg((F.max(label_column) > 0).cast("int").alias("label"))
+                      .join(docs.select("id"), "id", "left_semi"), "labelled")
+    totals = dict(labelled.groupBy("label").count().collect())
     model = SubwordSoftmax()
     if len(totals) < 2:
         model.embeddings[:] = 0
         return model
-    taken = [r for label in (0, 1) for r in rows.where(F.col("label") == label).orderBy("order", "text").limit(sample).collect()]
-    labels = np.array([r["label"] for r in taken])
+    clean, toxic = (labelled.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(sample) for k in (0, 1))
+    chosen = docs.join(F.broadcast(clean.union(toxic)), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    taken = sorted(chosen.select("label", "id", prepared(F.col("text"))).collect())
+    labels = np.array([label for label, _, _ in taken])
     shares = np.array([totals[k] for k in labels]) / np.bincount(labels)[labels] / sum(totals.values())
-    model.fit([r["text"] for r in taken], labels, shares)
+    model.fit([text for _, _, text in taken], labels, shares)
     return model
 
 
@@ -197,15 +201,14 @@ def score_toxicity(docs: DataFrame, model: SubwordSoftmax, text_column: str = "t
     return docs.withColumn("toxicity", score(prepared(F.col(text_column))))
 
 
-def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents with a toxicity label, without those set aside to measure the model."""
-    labels = read_columns(spark, data_dir, "labels", "doc_id", "toxic")
-    return read_columns(spark, data_dir, "documents", "doc_id", "text").join(labels, "doc_id").where(id_remainder("doc_id", 4) != 2)
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity labels, without those set aside to measure the model."""
+    return read_columns(spark, data_dir, "labels", "doc_id", "toxic").where(id_remainder("doc_id", 4) != 2)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a model trained on the labelled ones that are not held out."""
-    model = fit_toxicity(labelled_documents(spark, data_dir))
-    scored = score_toxicity(read_columns(spark, data_dir, "documents", "doc_id", "text"), model)
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
     return scored.select("doc_id", (id_remainder("doc_id", 4) == 2).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"))
