@@ -8,7 +8,7 @@ from tillroll.llm.mixing import mix_sources
 from tillroll.llm.near_copies import link_near_copies
 from tillroll.llm.packing import pack_documents, vocabulary_file
 from tillroll.llm.secret_scan import redact, scan_secrets
-from tillroll.llm.toxicity import THRESHOLD, fit_toxicity, labelled_documents, score_toxicity
+from tillroll.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity, training_labels
 
 
 def numbered(docs: DataFrame, name: str) -> DataFrame:
@@ -18,7 +18,7 @@ def numbered(docs: DataFrame, name: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    model = fit_toxicity(labelled_documents(spark, sf_dir))
+    model = fit_toxicity(docs, training_labels(spark, sf_dir))
     scored = score_toxicity(docs.select("text", F.struct("*").alias("doc")), model)
     return scored.where(F.col("toxicity") < THRESHOLD).select("doc.*")
 
