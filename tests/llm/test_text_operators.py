@@ -56,16 +56,34 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
 
 
 def test_context_tree_is_a_distribution_and_learns(spark):
-    docs = spark.createDataFrame([(i, "the cat sat on the mat " * 20) for i in range(20)] + ODD[:4], DOCS)
-    model = language_model.fit_language_model(docs)
-    assert np.allclose((10.0 ** model.log10).sum(axis=1), 1, atol=1e-3)
-    scores = {}
-    for text in ("the cat sat on the mat", "tac eht tas no eht tam"):
-        scores[text] = model.score(*next(language_model.framed(pa.array([text]))))[0]
-    assert scores["the cat sat on the mat"] > scores["tac eht tas no eht tam"] + 5
-    odd = language_model.score_texts(spark.createDataFrame(ODD, DOCS), model).collect()
-    assert len(odd) == len(ODD) and all(r.score < 0 for r in odd)
-    assert language_model.score_texts(docs.limit(0), model).count() == 0
+    texts = ["the cat sat on the mat", "tac eht tas no eht tam"]
+    rows = [(i, "the cat sat on the mat " * 20, True) for i in range(20)] + [(*row, True) for row in ODD[:4]]
+    docs = spark.createDataFrame(rows + [(100 + k, text, False) for k, text in enumerate(texts)] + [(*row, None) for row in ODD], f"{DOCS}, learn boolean")
+    found = language_model.score_texts(docs, F.col("learn")).collect()
+    scores = {r.doc_id: r.score for r in found}
+    assert scores[100] > scores[101] + 5
+    assert len(found) == docs.count() and all(r.score < 0 for r in found)
+    assert language_model.score_texts(docs.limit(0), F.col("learn")).count() == 0
+    even = language_model.score_texts(docs, F.lit(False)).collect()
+    assert all(r.score == pytest.approx(r.n_bytes * np.log10(1 / 256)) for r in even)
+
+
+def every_byte_after(contexts, texts):
+    """Probabilities of all bytes after each context of five bytes, learnt from ``texts``."""
+    codes, n = np.unique(np.concatenate([language_model.run_codes(*x) for x in language_model.framed(pa.array(texts))]), return_counts=True)
+    asked = np.array([int.from_bytes(c, "big") << 8 | b for c in contexts for b in range(256)], np.uint64)
+    codes, n, at = language_model._sum_runs(np.concatenate([codes, asked]), np.concatenate([n, np.zeros(len(asked), int)]))
+    tops = [levels[-1] for levels, _, _ in language_model.branches(codes, n)]
+    shortest = language_model.mix_shortest(language_model.Level(*map(np.concatenate, zip(*tops, strict=True))))
+    return 10 ** language_model.run_log10(codes, n, shortest)[at[-len(asked):]].reshape(-1, 256)
+
+
+def test_rare_contexts_of_a_large_corpus_keep_their_own_estimate():
+    rng = np.random.default_rng(4)
+    common = ["".join(rng.choice(list("abcdefgh"), 1_000_000))]
+    found = every_byte_after([b"vwxyz", b"abcab", b"?!?!?"], common + ["vwxyzq"] * 8)
+    assert np.allclose(found.sum(axis=1), 1)
+    assert found[0, ord("q")] > 0.5 and found[1, ord("q")] < 0.01
 
 
 def test_word_baseline_matches_its_formula(spark):

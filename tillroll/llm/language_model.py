@@ -5,24 +5,31 @@ bytes) has a Krichevsky-Trofimov estimate from its counts, and context-tree weig
 (Willems et al., 1995) mixes the estimates of all depths by how well each has coded
 the corpus so far.
 
-Counts of byte runs are gathered by Spark over the whole training text. Contexts
-that hold less than a fixed share of the corpus are pooled with their siblings, so
-the finished tree has a bounded size and every task can hold it.
+The tree grows with the training text, so no task holds all of it. Texts are packed
+in parts, and each part lists its distinct byte runs. Runs whose contexts end alike
+meet in one group, which has their branch of the tree and sends each part the
+probabilities of its own runs. Only the two shortest depths are mixed in one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import WORD, id_remainder, read_columns, stored
 
-#: Longest context in bytes, and the least share of the corpus of a context of its own.
-DEPTH, LEAST_SHARE = 5, 2e-5
+#: Longest context in bytes. A choice that came up less often than LEAST_COUNT after a context shares
+#: one estimate with its siblings, which also stands for contexts never seen.
+DEPTH, LEAST_COUNT = 5, 2
+#: Bytes of text in a part, and groups of contexts by their last two bytes.
+PART, GROUPS = 1 << 25, 256
 #: Stands before and after each text. UTF-8 never has this byte.
 EDGE = 255
 
@@ -63,31 +70,56 @@ def run_codes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return codes[keep[DEPTH:]]
 
 
-def count_runs(texts: DataFrame, text_column: str = "text") -> DataFrame:
-    """(code, n): how often each byte follows each context of DEPTH bytes."""
+def _sum_runs(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct codes, the sum of ``n`` for each, and where each given code went."""
+    found, at = np.unique(codes, return_inverse=True)
+    return found, np.bincount(at, n, len(found)).astype(np.int64), at
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, starts in framed(batch[0]):
-                codes, n = np.unique(run_codes(text, starts), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(n.astype(np.int64))], ["code", "n"])
 
-    return texts.select(text_column).mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= PART:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
-def frequent_contexts(runs: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
-    """(depth, context, byte, n) of the contexts that hold at least ``least_share`` of all bytes.
+def pack_parts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(part, grp, codes, n, docs): the rows in parts, and each part's distinct byte runs by group.
 
-    At each depth there are at most 1 / ``least_share`` of them, however large the corpus.
+    ``n`` counts a run in the rows where ``training`` holds. The row of a part that has
+    its documents has no group.
     """
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    mask = F.element_at(F.array(*[F.lit(256 ** (d + 1) - 1) for d in range(DEPTH + 1)]), F.col("depth") + 1)
-    counts = (runs.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))))
-              .groupBy("depth", F.col("code").bitwiseAND(mask).alias("code")).agg(F.sum("n").alias("n"))
-              .select("depth", F.shiftright("code", 8).alias("context"), F.col("code").bitwiseAND(255).alias("byte"), "n"))
-    counts = stored(counts, "context-counts")
-    large = counts.groupBy("depth", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= least_share * total)
-    return counts.join(large.drop("all"), ["depth", "context"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for k, table in enumerate(_in_parts(batches), TaskContext.get().partitionId() << 32):
+            codes, n = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for batch in table.to_batches():
+                for learn in (True, False):
+                    for text, starts in framed(batch.filter(pa.compute.equal(batch["training"], learn))["text"]):
+                        found, times = np.unique(run_codes(text, starts), return_counts=True)
+                        codes.append(found)
+                        n.append(times * learn)
+            codes, n, _ = _sum_runs(np.concatenate(codes), np.concatenate(n))
+            group = ((codes >> np.uint64(8) & np.uint64(255)) * np.uint64(31) + (codes >> np.uint64(16) & np.uint64(255))) % np.uint64(GROUPS)
+            order = np.argsort(group, kind="stable")
+            groups, starts = np.unique(group[order], return_index=True)
+            cut = lambda x: [piece.tobytes() for piece in np.split(x[order], starts[1:])] if len(x) else []
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_table(table)
+            none = [None] * len(groups)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k] * (len(groups) + 1), pa.int64()), pa.array([*groups.tolist(), None], pa.int32()), pa.array([*cut(codes), None], pa.binary()),
+                 pa.array([*cut(n), None], pa.binary()), pa.array([*none, sink.getvalue().to_pybytes()], pa.binary())],
+                ["part", "grp", "codes", "n", "docs"])
+
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    return rows.mapInArrow(pack, "part long, grp int, codes binary, n binary, docs binary")
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -97,103 +129,136 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(shift)
 
 
-def _choices(counts: np.ndarray) -> np.ndarray:
-    """Counts of both outcomes of binary choice k in columns 2k and 2k + 1, from counts by byte."""
-    heap = np.concatenate([np.zeros_like(counts), counts], axis=1)
-    for k in range(7, -1, -1):
-        heap[:, 1 << k: 2 << k] = heap[:, 2 << k: 4 << k].reshape(len(heap), -1, 2).sum(axis=2)
-    return heap
-
-
 def _code_length(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
-def mix_depths(zeros: np.ndarray, ones: np.ndarray, parent: np.ndarray, level: np.ndarray) -> np.ndarray:
-    """Probability of a one after each context (row), for several binary choices (columns).
+def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return (ones + 0.5) / (zeros + ones + 1)
+
+
+class Level(NamedTuple):
+    """Contexts of one length, each with one binary choice: ``node`` is 256 x context + choice."""
+
+    node: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    coded: np.ndarray  # logarithm of the probability that the tree from here on gave the corpus
+    stop: np.ndarray  # weight of the own estimate against those of longer contexts
+    rest: np.ndarray  # probability of a one after longer contexts without an estimate of their own
 
-    ``parent`` is the next shorter context of each, and ``level`` its length.
-    """
-    rest_zeros, rest_ones = zeros.copy(), ones.copy()  # what follows a context without a longer one of its own
-    np.subtract.at(rest_zeros, parent[1:], zeros[1:])
-    np.subtract.at(rest_ones, parent[1:], ones[1:])
-    own, longer = _code_length(zeros, ones), _code_length(rest_zeros, rest_ones)
-    split = np.bincount(parent[1:], minlength=len(level))[:, None] > 0
-    stop = np.ones_like(zeros)
-    for d in range(int(level.max()), -1, -1):
-        here = np.flatnonzero(level == d)
-        both = np.logaddexp(own[here], longer[here]) + np.log(0.5)
-        stop[here] = np.where(split[here], np.exp(own[here] + np.log(0.5) - both), 1.0)
-        if d:
-            np.add.at(longer, parent[here], np.where(split[here], both, own[here]))
-    mixed, left = stop * (ones + 0.5) / (zeros + ones + 1), 1 - stop
-    for d in range(1, int(level.max()) + 1):
-        here = np.flatnonzero(level == d)
-        mixed[here] = mixed[parent[here]] + left[parent[here]] * mixed[here]
-        left[here] *= left[parent[here]]
-    return mixed + left * (rest_ones + 0.5) / (rest_zeros + rest_ones + 1)
-
-
-class ContextTree:
-    """``next_context`` leads from a context and the byte before it to the longer context, or to the last row if there is none; ``log10`` has each byte's logarithmic probability after a context."""
-
-    def __init__(self, depth: np.ndarray, context: np.ndarray, byte: np.ndarray, n: np.ndarray):
-        keys = np.unique(np.stack([depth, context]), axis=1) if len(depth) else np.zeros((2, 1), np.int64)
-        rows = {(d, c): k for k, (d, c) in enumerate(zip(*keys.tolist(), strict=True))}
-        size = len(rows)
-        counts = np.zeros((size, 256))
-        at = np.array([rows[key] for key in zip(depth.tolist(), context.tolist(), strict=True)], np.int64)
-        np.add.at(counts, (at, byte), n)
-        self.next_context = np.full((size + 1, 256), size, np.int32)
-        parent = np.zeros(size, np.int64)
-        for (d, c), k in rows.items():
-            if d:
-                parent[k] = rows[d - 1, c & (256 ** (d - 1) - 1)]
-                self.next_context[parent[k], c >> (8 * (d - 1))] = k
-        heap = _choices(counts)
-        length = np.zeros((size, 512), np.float32)
-        for low in range(0, 256, 32):  # choices are independent, so a few at a time save memory
-            part = slice(2 * low, 2 * low + 64)
-            one = mix_depths(heap[:, part][:, 0::2], heap[:, part][:, 1::2], parent, keys[0])
-            for k in range(max(low, 1), low + 32):
-                length[:, 2 * k] = length[:, k] + np.log10(1 - one[:, k - low])
-                length[:, 2 * k + 1] = length[:, k] + np.log10(one[:, k - low])
-        self.log10 = length[:, 256:].copy()
-
-    def score(self, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each framed text, its end included."""
-        none = len(self.log10)
-        node = best = np.zeros(len(text) - DEPTH, np.int32)
-        for back in range(1, DEPTH + 1):
-            node = self.next_context.ravel()[node * 256 + text[DEPTH - back: len(text) - back]]
-            best = np.where(node == none, best, node)
-        found = np.zeros(len(text))
-        found[DEPTH:] = self.log10.ravel()[best * 256 + text[DEPTH:]]
-        for k in range(DEPTH):
-            found[starts[:-1] + k] = 0
-        return np.add.reduceat(found, starts[:-1])
-
-
-def fit_language_model(texts: DataFrame, text_column: str = "text") -> ContextTree:
-    """Train on every row of ``texts``; a null text is empty. Without rows all bytes are equally likely."""
-    kept = frequent_contexts(stored(count_runs(texts, text_column), "byte-runs")).toPandas()
-    return ContextTree(*(kept[c].to_numpy(np.int64) for c in ("depth", "context", "byte", "n")))
-
-
-def score_texts(docs: DataFrame, model: ContextTree, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, score, n_bytes) of each row: log10 of the text's probability, and its bytes with the end."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [(shared.value.score(t, s), np.diff(s) - DEPTH) for t, s in framed(batch[1])]
-            if parts:
-                scores, sizes = map(np.concatenate, zip(*parts, strict=True))
-                yield pa.RecordBatch.from_arrays([batch[0], pa.array(scores), pa.array(sizes)], ["id", "score", "n_bytes"])
 
+def shorter(level: Level, depth: int) -> tuple[Level, np.ndarray]:
+    """The contexts of ``depth`` bytes, one less than in ``level``, and the row of each longer one's parent."""
+    node, parent = np.unique(level.node & ((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+    total = lambda x: np.bincount(parent, x, len(node))
+    own = level.zeros + level.ones >= LEAST_COUNT
+    zeros, ones = total(level.zeros), total(level.ones)
+    rest_zeros, rest_ones = total(level.zeros * ~own), total(level.ones * ~own)
+    here = _code_length(zeros, ones)
+    both = np.logaddexp(here, total(level.coded * own) + _code_length(rest_zeros, rest_ones)) + np.log(0.5)
+    split = total(own) > 0
+    return Level(node, zeros, ones, np.where(split, both, here), np.where(split, np.exp(here + np.log(0.5) - both), 1.0),
+                 _estimate(rest_zeros, rest_ones)), parent
+
+
+def longer(above: np.ndarray, level: Level) -> np.ndarray:
+    """Mixed estimate, weight left for longer contexts, and probability of a one, from the same of each parent."""
+    mixed = above[0] + above[1] * level.stop * _estimate(level.zeros, level.ones)
+    left = above[1] * (1 - level.stop)
+    return np.where(level.zeros + level.ones >= LEAST_COUNT, [mixed, left, mixed + left * level.rest], above)
+
+
+def branches(codes: np.ndarray, n: np.ndarray) -> Iterator[tuple[list[Level], list[np.ndarray], np.ndarray]]:
+    """For each of a byte's eight choices: the levels from DEPTH to 2 bytes, the parents between them, and the bit of each code.
+
+    The first parents lead from the codes to the contexts of DEPTH bytes.
+    """
+    codes = codes.astype(np.int64)
+    for k in range(8):
+        bit = codes >> (7 - k) & 1
+        node, at = np.unique(codes & ~255 | 1 << k | (codes & 255) >> (8 - k), return_inverse=True)
+        zeros, ones = np.bincount(at, n * (1 - bit), len(node)), np.bincount(at, n * bit, len(node))
+        levels, parents = [Level(node, zeros, ones, _code_length(zeros, ones), np.ones(len(node)), np.full(len(node), 0.5))], [at]
+        for depth in range(DEPTH - 1, 1, -1):
+            level, parent = shorter(levels[-1], depth)
+            levels.append(level)
+            parents.append(parent)
+        yield levels, parents, bit
+
+
+def _runs(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
+    return _sum_runs(read("codes", np.uint64), read("n", np.int64))
+
+
+def _branch_tops(table: pa.Table) -> pa.Table:
+    codes, n, _ = _runs(table)
+    tops = [levels[-1] for levels, _, _ in branches(codes, n)]
+    return pa.table({name: np.concatenate([getattr(top, name) for top in tops]) for name in Level._fields})
+
+
+def mix_shortest(tops: Level) -> np.ndarray:
+    """What ``longer`` gives for every context of one byte, at 256 x context + choice."""
+    one, _ = shorter(tops, 1)
+    none, parent = shorter(one, 0)
+    start = np.stack([np.zeros(len(none.node)), np.ones(len(none.node)), np.full(len(none.node), 0.5)])
+    out = np.zeros((3, 1 << 16))
+    out[:, one.node] = longer(longer(start, none)[:, parent], one)
+    return out
+
+
+def run_log10(codes: np.ndarray, n: np.ndarray, shortest: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each code's last byte after the others."""
+    found = np.zeros(len(codes))
+    for levels, parents, bit in branches(codes, n):
+        state = longer(shortest[:, levels[-1].node & 0xFFFF], levels[-1])
+        for level, parent in zip(levels[-2::-1], parents[:0:-1], strict=True):
+            state = longer(state[:, parent], level)
+        one = state[2][parents[0]]
+        found += np.log10(np.where(bit, one, 1 - one))
+    return found
+
+
+def score_framed(text: np.ndarray, starts: np.ndarray, codes: np.ndarray, log10: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each framed text, its end included, given that of each run in sorted ``codes``."""
+    sizes = np.diff(starts) - DEPTH
+    return np.add.reduceat(log10[np.searchsorted(codes, run_codes(text, starts))], np.cumsum(sizes) - sizes)
+
+
+def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, score, n_bytes) of each row: log10 of the text's probability, and its bytes with the end.
+
+    The model learns from every row where ``training`` holds; a null text is empty.
+    Without such rows all bytes are equally likely.
+    """
+    parts = stored(pack_parts(docs, training, id_column, text_column), "text-parts")
+    runs = parts.where("grp is not null").select("part", "grp", "codes", "n")
+    tops = runs.groupBy("grp").applyInArrow(_branch_tops, "node long, zeros double, ones double, coded double, stop double, rest double").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(mix_shortest(Level(*[tops[name].to_numpy() for name in Level._fields])))
+
+    def send(table: pa.Table) -> pa.Table:
+        codes, n, at = _runs(table)
+        log10 = run_log10(codes, n, shared.value).astype(np.float32)[at]
+        ends = np.cumsum([len(x) // 8 for x in table["codes"].to_pylist()])[:-1]
+        return pa.table({"part": table["part"], "codes": table["codes"], "log10": pa.array([x.tobytes() for x in np.split(log10, ends)], pa.binary())})
+
+    def score(texts: pa.Table, sent: pa.Table) -> pa.Table:
+        codes, log10 = (np.frombuffer(b"".join(sent[name].to_pylist()), kind) for name, kind in (("codes", np.uint64), ("log10", np.float32)))
+        order = np.argsort(codes)
+        codes, log10, ids, scores, sizes = codes[order], log10[order].astype(float), [], [], []
+        for batch in pa.ipc.open_stream(texts["docs"][0].as_buffer()):
+            ids.append(batch["id"])
+            for text, starts in framed(batch["text"]):
+                scores.append(score_framed(text, starts, codes, log10))
+                sizes.append(np.diff(starts) - DEPTH)
+        return pa.table({"id": pa.chunked_array(ids), "score": np.concatenate(scores), "n_bytes": np.concatenate(sizes)})
+
+    sent = runs.groupBy("grp").applyInArrow(send, "part long, codes binary, log10 binary")
+    texts = parts.where("grp is null").select("part", "docs")
     id_type = docs.schema[id_column].dataType.simpleString()
-    return (docs.select(F.col(id_column).alias("id"), text_column)
-            .mapInArrow(score, f"id {id_type}, score double, n_bytes long").withColumnRenamed("id", id_column))
+    return (texts.groupBy("part").cogroup(sent.groupBy("part")).applyInArrow(score, f"id {id_type}, score double, n_bytes long")
+            .withColumnRenamed("id", id_column))
 
 
 def _tokens(text: Column) -> Column:
@@ -228,7 +293,6 @@ def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents by a model of nine tenths of them, with the word-frequency baseline."""
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
     held_out = id_remainder("doc_id", 10) == 0
-    model = fit_language_model(docs.where(~held_out))
     base = word_baseline(docs, ~held_out)
-    return (score_texts(docs, model).join(base, "doc_id")
+    return (score_texts(docs, ~held_out).join(base, "doc_id")
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes"))
