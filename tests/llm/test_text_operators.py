@@ -1,6 +1,7 @@
 """Scans, fingerprints, scores and licences on small made-up rows."""
 
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -132,3 +133,17 @@ def test_licences_ignore_case_copyright_lines_and_spelling(spark):
     assert len(found) == len(ODD) + 2
     assert [(r.licence, r.notices) for r in found if r.doc_id == 1 and r.licence] == [("MIT", ["MIT"])]
     assert [r.doc_id for r in found if not r.licence and r.notices == ["MIT"]] == [2]
+
+
+def test_complete_licence_files_are_found(spark):
+    texts = dict(reversed(licences.known_licences()))
+    mit, apache = licences.KNOWN[0][1], texts["Apache-2.0"]
+    # The holders are made up for this test.
+    files = [("MIT", f"{top}\n\n{mit}\n") for top in ("MIT License", "The MIT License (MIT)\n\nCopyright (c) 2020 Jane Doe", "Copyright Jane Doe 2020", "Copyright The Doe Authors.")]
+    files += [("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, Jane Doe\nAll rights reserved.\n\n" + texts["BSD-3-Clause"]),
+              ("Apache-2.0", (Path(licences.__file__).parent / "licence_texts/Apache-2.0.txt").read_text().replace("[yyyy] [name of copyright owner]", "2020 Jane Doe"))]
+    files += [(name, texts[name]) for name in ("BSD-2-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0")] + [("Apache-2.0", apache), (None, mit + " Not.")]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(files)], DOCS)
+    known = spark.createDataFrame(licences.known_licences(), "licence string, text string")
+    found = {r.doc_id: r.licence for r in licences.find_licences(docs, known).collect()}
+    assert [found[k] for k in range(len(files))] == [name for name, _ in files]

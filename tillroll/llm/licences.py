@@ -7,6 +7,9 @@ each of its lines, is hashed and joined with the digests of known licences.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,24 @@ ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVE
 PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
 THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-#: SPDX names and texts: whole licences, and the notices by which works refer to longer ones.
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+{third}THIS SOFTWARE IS PROVIDED BY THE {givers} AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE {liable} OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF
+USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT,
+STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN
+IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_BSD_THIRD = """3. Neither the name of the {owner} nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+"""
+
+#: SPDX names and texts: short licences, and the notices by which works refer to longer ones.
 KNOWN = [
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -46,15 +66,38 @@ hereby granted.
 
 #: Spellings that mean the same, each with the one that stays.
 SPELLINGS = [("licence", "license"), ("sublicence", "sublicense"), ("non infringement", "noninfringement"),
-             ("merchantibility", "merchantability"), ("creative commons attribution", "cc by"), ("and or", "or")]
-
-
-_COPYRIGHT_LINE = r"(?m)^\W*((copyright\W*)?(\(c\)|©|[0-9]{4})|copyright by|all rights reserved).*$"
+             ("merchantibility", "merchantability"), ("creative commons attribution", "cc by"), ("and or", "or"), ("https", "http"),
+             ("59 temple place suite 330 boston ma 02111 1307 usa", "51 franklin street fifth floor boston ma 02110 1301 usa")]
+
+
+#: Words that follow "copyright" where a line within a licence starts with it.
+_WITHIN = ("holders?|notices?|and|laws?|owners?|ownership|lines?|disclaimer|permission|on|interests?|resulting|treaty|those|like|"
+           "licen[cs]es?|if|is|are|also|statements?|patents?|or|of|in|to|for|doctrines|protection")
+_COPYRIGHT_LINE = (r"(?m)^\W*((copyright\W*)?(\(c\)|©|[0-9]{4})|copyright\W*yyyy|copyright by|all rights reserved"
+                   rf"|copyright (?!({_WITHIN})\b)\p{{L}}).*$")
+_TITLE_LINE = (r"(?m)^[^\w\n]*(the )?((mit|isc|x11|expat|bsd|0bsd|free|zero|new|modified|revised|simplified|[0-9]|clause)[^\w\n]+)+licen[cs]e"
+               r"([^\w\n]+(mit|isc|x11|expat|bsd|0bsd))?[^\w\n]*$")
+
+
+def known_licences() -> list[tuple[str, str]]:
+    """Names and texts of KNOWN, the BSD licences in their usual wordings, and the long licences with and without their appendix."""
+    found = list(KNOWN)
+    for givers, liable, owner in (("COPYRIGHT HOLDERS", "COPYRIGHT HOLDER", "copyright holder"), ("COPYRIGHT HOLDERS", "COPYRIGHT OWNER", "copyright holder"),
+                                  ("REGENTS", "REGENTS", "University")):
+        for name, third in (("BSD-2-Clause", ""), ("BSD-3-Clause", _BSD_THIRD.format(owner=owner))):
+            text = _BSD.format(third=third, givers=givers, liable=liable)
+            found += [(name, text), (name, re.sub(r"(?m)^[123]\. ", "* ", text))]
+    for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        found += [(path.stem, text), (path.stem, terms + end), (path.stem, terms)]
+    return found
 
 
 def canonical(text: Column) -> Column:
-    """Lower-case words with single spaces, without copyright lines and with one spelling each; lines stay apart."""
+    """Lower-case words with single spaces, without copyright lines and short licences' titles, and with one spelling each; lines stay apart."""
     out = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _COPYRIGHT_LINE, "")
+    out = F.regexp_replace(out, _TITLE_LINE, "")
     out = F.trim(F.regexp_replace(F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " "), r" ?\n\s*", "\n"), F.lit(" \n"))
     for other, usual in SPELLINGS:
         out = F.replace(out, F.lit(other), F.lit(usual))
@@ -88,4 +131,4 @@ def find_licences(docs: DataFrame, known: DataFrame, id_column: str = "doc_id",
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences of all documents, by the known texts above."""
     return find_licences(read_columns(spark, data_dir, "documents", "doc_id", "text"),
-                         spark.createDataFrame(KNOWN, "licence string, text string"))
+                         spark.createDataFrame(known_licences(), "licence string, text string"))
