@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import mixing, packing, warc
 
-TEXTS = ["", None, "plain words", "two  spaces\n and <|endoftext|> \n\n x ", " lead", "tab\t end ", "é " * 3000, "word " * 9000, "a  b"]
+TEXTS = ["one <|endoftext|> two<|endoftext|><|endoftext|>\n three  <|endoftext|>", "<|endoftext|>", "", None, "plain words", "two  spaces\n and <|endoftext|> \n\n x ", " lead", "tab\t end ", "é " * 3000, "word " * 9000, "a  b"]
 
 
 def test_pieces_join_to_the_tokens_of_each_document(spark):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     docs = spark.createDataFrame(list(enumerate(TEXTS * 3)), "doc_id long, text string").coalesce(1)
     rows = packing.pack_documents(docs, packing.vocabulary_file()).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)

@@ -33,6 +33,9 @@ FINE = 32
 #: How the vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The vocabulary's one added token, which has an id of its own wherever a text holds it.
+MARK, MARK_ID = "<|endoftext|>", 50256
+
 _KNOWN: dict[str, Callable[[str], bytes]] = {}
 
 
@@ -51,7 +54,7 @@ class _Spaced(dict):
 
 
 def token_encoder(ranks_file: str) -> Callable[[str], bytes]:
-    """Text to token ids, 4 little-endian bytes each, by a byte-level BPE rank file; special tokens are plain text.
+    """Text to token ids, 4 little-endian bytes each, by a byte-level BPE rank file; MARK is one token.
 
     A space between two visible characters always starts a new piece of text, so
     words are encoded once and then looked up.
@@ -78,7 +81,8 @@ def token_encoder(ranks_file: str) -> Callable[[str], bytes]:
             except TypeError:  # white space beside a space: its pieces depend on both sides
                 return encode(text)
 
-        _KNOWN[ranks_file] = encode_words
+        mark = struct.pack("<I", MARK_ID)
+        _KNOWN[ranks_file] = lambda text: mark.join(map(encode_words, text.split(MARK)))
     return _KNOWN[ranks_file]
 
 
