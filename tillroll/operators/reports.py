@@ -8,7 +8,7 @@ customer never passes through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import round_half_even
@@ -168,31 +168,35 @@ def retention_targets(scored: DataFrame, actions: DataFrame, segments=LAPSING_SE
                          F.col("offer_pct").cast("double"))
 
 
-# Column headings of the hand-off files, in file order.
-SEGMENT_EXPORT_HEADERS = ["Customer ID", "Segment", "Recency (days)", "Orders",
-                          "Total Spend (£)", "RFM Score", "Churn Risk", "Churn Probability"]
-RISK_EXPORT_HEADERS = ["Customer ID", "Segment", "Recency", "Frequency", "Monetary",
-                       "ChurnProbability", "ChurnRisk"]
-
-
-def segment_export(scored: DataFrame, segment: str = ALL) -> DataFrame:
-    """The segment list with its display headings, highest spend first."""
-    lst = segment_customer_list(scored, segment).orderBy("position")
-    cols = ["customer_id", "segment", "recency", "frequency", "monetary", "rfm_score",
-            "churn_risk", "churn_probability"]
-    return lst.select(*[F.col(c).alias(h) for c, h in zip(cols, SEGMENT_EXPORT_HEADERS)])
-
+# Columns of the download files with their headings, in file order.
+SEGMENT_EXPORT_HEADINGS = {
+    "customer_id": "Customer ID", "segment": "Segment", "recency": "Recency (days)", "frequency": "Orders",
+    "monetary": "Total Spend (£)", "rfm_score": "RFM Score", "churn_risk": "Churn Risk", "churn_probability": "Churn Probability"}
+RISK_EXPORT_HEADINGS = {
+    "customer_id": "Customer ID", "segment": "Segment", "recency": "Recency", "frequency": "Frequency", "monetary": "Monetary",
+    "churn_probability": "ChurnProbability", "churn_risk": "ChurnRisk"}
+RISK_EXPORT_NAME = "churn_risk_customers.csv"
 
-def segment_export_name(segment: str) -> str:
-    return f"segment_{segment.replace(' ', '_').lower()}.csv"
 
+def segment_export_name(segment: Column) -> Column:
+    """File name of a segment's list."""
+    return F.concat(F.lit("segment_"), F.replace(F.lower(segment), F.lit(" "), F.lit("_")), F.lit(".csv"))
 
-def risk_export(scored: DataFrame, risk: str = "High") -> DataFrame:
-    """The risk band's customers with the file headings and the numeric probability."""
-    cols = ["customer_id", "segment", "recency", "frequency", "monetary",
-            "churn_probability", "churn_risk"]
-    return filter_risk(scored, risk).select(
-        *[F.col(c).alias(h) for c, h in zip(cols, RISK_EXPORT_HEADERS)])
 
+def customer_lists(scored: DataFrame, risk: str = "High") -> DataFrame:
+    """(file_name, position, ...): the rows of all download files: every customer, each segment, and the band ``risk``.
 
-RISK_EXPORT_NAME = "churn_risk_customers.csv"
+    ``position`` counts from the highest spend in a segment list; equal spends go by customer id. One
+    ranking serves all of these lists. The risk list has neither position nor score.
+    """
+    columns = [c for c in SEGMENT_EXPORT_HEADINGS if c != "monetary"]
+    rows = scored.select(*columns, round_half_even(F.col("monetary"), 2).alias("monetary"))
+    names = F.array_compact(F.array(segment_export_name(F.lit(ALL)), segment_export_name(F.col("segment"))))
+    ranked = global_rank(rows.withColumn("file_name", F.explode(names)), ["file_name", F.col("monetary").desc(), "customer_id"], "rank")
+    # One row for each list: it starts after the lists before it.
+    starts = ranked.groupBy("file_name").agg((F.min("rank") - 1).alias("start"))
+    segments = ranked.join(F.broadcast(starts), "file_name").withColumn("position", F.col("rank") - F.col("start"))
+    risky = filter_risk(rows, risk).withColumns({
+        "file_name": F.lit(RISK_EXPORT_NAME), "position": F.lit(None).cast("long"), "rfm_score": F.lit(None).cast("int")})
+    order = ["file_name", "customer_id", "position", *[c for c in SEGMENT_EXPORT_HEADINGS if c != "customer_id"]]
+    return segments.select(*order).unionByName(risky.select(*order))

@@ -35,6 +35,9 @@ CHAMPION_MAX_RECENCY, CHAMPION_MIN_FREQUENCY = 60, 5
 LOYAL_MAX_RECENCY, LOYAL_MIN_FREQUENCY = 90, 3
 LOST_MIN_RECENCY = 300
 
+# Longest recency (days) of each cluster but the last, where recency alone decides the cluster.
+RECENCY_BANDS = (45, 100, 300)
+
 
 def log_features(df: DataFrame) -> DataFrame:
     """ln(1 + x) of recency, frequency and monetary."""
@@ -218,6 +221,11 @@ def load_centres(path: str) -> list[tuple[float, ...]]:
     return order_centres_by_recency([tuple(map(float, c)) for c in KMeansModel.load(path).clusterCenters()])
 
 
+def recency_band(recency: Column, bands=RECENCY_BANDS) -> Column:
+    """Cluster by recency alone: 0 up to the first band, one more above each."""
+    return sum(((recency > b).cast("int") for b in bands), F.lit(0)).cast("int")
+
+
 def name_rule(r: Column, f: Column) -> Column:
     """First matching rule on a cluster's unrounded mean recency and frequency."""
     return (F.when((r < CHAMPION_MAX_RECENCY) & (f > CHAMPION_MIN_FREQUENCY), F.lit(CHAMPIONS))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import cohorts, refunds
+from tillroll.operators import baskets, cohorts, refunds, segmentation, transitions
+from tillroll.plans import models
 from tillroll.plans.cleaning import clean_lines, raw_lines
 from tillroll.sources import tables
 
@@ -23,3 +25,14 @@ def net_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend of each customer before and after refunds."""
     return refunds.net_customer_spend(raw_lines(spark, data_dir), clean_lines(spark, data_dir),
                                       tables.read_table(spark, data_dir, "invoice_returns"))
+
+
+def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers moving between segments from one monthly refresh to the next, clustered by recency."""
+    return transitions.segment_transitions(clean_lines(spark, data_dir))
+
+
+def loyal_customer_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products to offer to each customer whom the fitted segments call loyal."""
+    loyal = models.segmented(spark, data_dir).where(F.col("segment") == segmentation.LOYAL)
+    return baskets.recommend_products(clean_lines(spark, data_dir), loyal)

@@ -306,3 +306,36 @@ sums AS (
 SELECT customer_id, {_pounds("gross")} AS gross_spend, {_pounds("back")} AS refunded,
        {_pounds("(gross - back)")} AS net_spend, n AS cancellations
 FROM sums"""
+
+SEGMENT_TRANSITIONS_SQL = "WITH" + CLEAN_LINES_CTE + """,
+refreshes AS (
+  SELECT unnest(generate_series(date_trunc('month', min(loaded_at)) + INTERVAL 1 MONTH,
+                                date_trunc('month', max(loaded_at)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS month
+  FROM clean_lines
+),
+states AS (
+  SELECT month, customer_id, max(invoice_date) AS last, count(DISTINCT invoice) AS frequency
+  FROM refreshes JOIN clean_lines ON loaded_at < month GROUP BY month, customer_id
+),
+aged AS (
+  SELECT *, (epoch_us(max(last) OVER (PARTITION BY month) + INTERVAL 1 DAY) - epoch_us(last)) // 86400000000 AS recency
+  FROM states
+),
+clustered AS (
+  SELECT *, CASE WHEN recency <= 45 THEN 0 WHEN recency <= 100 THEN 1 WHEN recency <= 300 THEN 2 ELSE 3 END AS cluster
+  FROM aged
+),
+named AS (
+  SELECT month, cluster,
+         CASE WHEN avg(recency) < 60 AND avg(frequency) > 5 THEN 'Champions'
+              WHEN avg(recency) < 90 AND avg(frequency) >= 3 THEN 'Loyal Customers'
+              WHEN avg(recency) > 300 THEN 'Lost Customers'
+              ELSE 'At Risk' END AS segment
+  FROM clustered GROUP BY month, cluster
+),
+segmented AS (SELECT month, customer_id, segment FROM clustered JOIN named USING (month, cluster))
+SELECT CAST(now.month AS DATE) AS refresh_date, coalesce(earlier.segment, 'New') AS from_segment,
+       now.segment AS to_segment, count(*) AS customers
+FROM segmented now LEFT JOIN segmented earlier
+  ON now.customer_id = earlier.customer_id AND earlier.month = now.month - INTERVAL 1 MONTH
+GROUP BY ALL"""

@@ -5,7 +5,7 @@ exports in order on one data set, writing every table under one output folder.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,31 +108,23 @@ def dashboard_cards(scored: DataFrame, actions: DataFrame, importance: DataFrame
     return out
 
 
-@dataclass
-class Exports:
-    segment_files: dict = field(default_factory=dict)
-    risk_file: str = ""
-    retention_file: str = ""
+def write_customer_lists(lists: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the rows of ``reports.customer_lists`` as CSV files with their headings; returns each file's path by name."""
+    def titled(rows: DataFrame, headings: dict) -> DataFrame:
+        return rows.select("file_name", "position", *[F.col(c).alias(h) for c, h in headings.items()])
 
+    risk = F.col("file_name") == reports.RISK_EXPORT_NAME
+    files = tables.write_csv_lists(titled(lists.where(~risk), reports.SEGMENT_EXPORT_HEADINGS), "file_name", "position", out_dir)
+    return files | {reports.RISK_EXPORT_NAME: tables.write_csv(
+        titled(lists.where(risk), reports.RISK_EXPORT_HEADINGS).drop("file_name", "position"),
+        f"{out_dir}/{reports.RISK_EXPORT_NAME}", single_file=True)}
 
-def write_exports(scored: DataFrame, actions: DataFrame, out_dir: str) -> Exports:
-    """The dashboard's downloads and the CRM hand-off, as CSV with a header.
 
-    One folder of part files per segment selection (All and each segment) and for the
-    high-risk list, which grow with the customers, and one file of retention targets.
-    """
-    result = Exports()
-    options = [r["segment"] for r in reports.segment_options(scored).collect()]
-    for seg in options:
-        name = reports.segment_export_name(seg)
-        result.segment_files[seg] = tables.write_csv(
-            reports.segment_export(scored, seg), f"{out_dir}/{name}")
-    result.risk_file = tables.write_csv(reports.risk_export(scored, "High"),
-                                        f"{out_dir}/{reports.RISK_EXPORT_NAME}")
+def write_exports(scored: DataFrame, actions: DataFrame, out_dir: str) -> dict[str, str]:
+    """The dashboard's downloads and the CRM hand-off, each one CSV file with a header; returns their paths by file name."""
+    files = write_customer_lists(materialize(reports.customer_lists(scored)), out_dir)
     targets = reports.retention_targets(scored, actions).orderBy("position")
-    result.retention_file = tables.write_csv(targets, f"{out_dir}/retention_targets.csv",
-                                             single_file=True)
-    return result
+    return files | {"retention_targets.csv": tables.write_csv(targets, f"{out_dir}/retention_targets.csv", single_file=True)}
 
 
 def run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -155,9 +147,7 @@ def run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
                                     f"{out_dir}/reports/dashboard_cards")
     written.append(("reports", "dashboard_cards", cards_path))
     exports = write_exports(scored, actions, f"{out_dir}/exports")
-    written += [("exports", name, path) for name, path in exports.segment_files.items()]
-    written += [("exports", "churn_risk_customers", exports.risk_file),
-                ("exports", "retention_targets", exports.retention_file)]
+    written += [("exports", name, path) for name, path in exports.items()]
     rows = []
     for step, name, path in written:
         fmt = "csv" if path.endswith(".csv") else "parquet"
@@ -179,3 +169,17 @@ def customer_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = tables.read_segment_actions(spark, data_dir)
     write_exports(scored, actions, f"{out}/downloads")
     return dashboard_cards(scored, actions, models.attribution_importance(spark, data_dir))
+
+
+def publish_dashboard_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dashboard's customer lists as CSV files for use in a CRM system, with how much each model input matters.
+
+    Returns the rows written: one for each file and customer.
+    """
+    out = work_dir(spark, "downloads")
+    scored = spark.read.parquet(tables.write_table(models.scored_customers(spark, data_dir), f"{out}/scored_customers"))
+    lists = materialize(reports.customer_lists(scored))
+    write_customer_lists(lists, out)
+    importance = models.attribution_importance(spark, data_dir).orderBy(F.col("mean_abs_shap").desc(), "feature")
+    tables.write_csv(importance, f"{out}/feature_importance.csv", single_file=True)
+    return lists

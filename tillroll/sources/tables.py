@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INVOICE_LINES = "invoice_lines"
@@ -102,15 +103,35 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
         return path
     staging = f"{path}.parts-{uuid.uuid4().hex[:12]}"
     df.coalesce(1).write.mode("overwrite").options(**writer_opts).csv(staging)
-    spark = df.sparkSession
+    _keep_parts(df.sparkSession, staging, {"": path})
+    return path
+
+
+def write_csv_lists(df: DataFrame, key: str, order: str, folder: str) -> dict[str, str]:
+    """Write one CSV file with a header for each value of ``key``, named by it, its rows in the order of ``order``.
+
+    A file needs a single writer, so each list passes through one task, which sorts it on disk if
+    need be; the lists are written side by side. Returns the path of each file.
+    """
+    names = sorted(r[key] for r in df.select(key).distinct().collect())
+    number = F.array_position(F.lit(names).cast("array<string>"), F.col(key)).alias("list")
+    staging = f"{folder}/lists-{uuid.uuid4().hex[:12]}"
+    (df.select(number, F.struct("*").alias("row")).repartition(max(len(names), 1), "list").sortWithinPartitions("list", f"row.{order}")
+     .select("list", "row.*").drop(key, order).write.partitionBy("list").options(header=True, escape='"', encoding="UTF-8").csv(staging))
+    paths = {name: f"{folder}/{name}" for name in names}
+    _keep_parts(df.sparkSession, staging, {f"/list={i}": paths[name] for i, name in enumerate(names, 1)})
+    return paths
+
+
+def _keep_parts(spark: SparkSession, staging: str, targets: dict[str, str]) -> None:
+    """Rename the only part file of each folder under ``staging``, which this run has made, and remove the rest of it."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     staged = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = staged.getFileSystem(conf)
-    parts = [st.getPath() for st in fs.listStatus(staged)
-             if st.getPath().getName().startswith("part-")]
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    if fs.exists(target) or not fs.rename(parts[0], target):
-        raise FileExistsError(f"{path} exists or cannot be written; the CSV is in {staging}")
+    fs = staged.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for folder, path in targets.items():
+        parts = [st.getPath() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging + folder))
+                 if st.getPath().getName().startswith("part-")]
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        if fs.exists(target) or not fs.rename(parts[0], target):
+            raise FileExistsError(f"{path} exists or cannot be written; the CSV is in {staging}")
     fs.delete(staged, True)
-    return path
