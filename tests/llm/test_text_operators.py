@@ -1,6 +1,7 @@
 """Scans, fingerprints, scores and licences on small made-up rows."""
 
 import re
+import time
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +31,14 @@ def test_pattern_spans_match_python(spark):
         assert [(s["start"], s["rank"], s["end"]) for s in row.spans if s["kind"] != "random"] == expected(texts[row.doc_id])
 
 
+def test_a_hex_dump_is_scanned_in_passable_time(spark):
+    text = " ".join(f"{k:032x}" for k in range(100_000))
+    start = time.monotonic()
+    spans = secret_scan.scan_secrets(spark.createDataFrame([(1, text)], DOCS)).first().spans
+    assert [(s["start"], s["end"]) for s in spans] == [(33 * k, 33 * k + 32) for k in range(100_000)]
+    assert time.monotonic() - start < 60
+
+
 def test_random_strings_are_found_and_names_are_not(spark):
     # The first two are random strings made up for this test.
     texts = ["key ghpAb3dE5fGh1JkL9mNoPq7rStUvWx2z end", "key a8f3k2m9x7c4b1n6v5z0q3w8 end", "see internationalization_of_things",
@@ -49,8 +58,11 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     edit = F.concat(F.substring("text", 1, 450), F.lit(" new end"))
     prints = docs.select("doc_id", fingerprints.fingerprint(F.col("text"), lexicon).alias("a"), fingerprints.fingerprint(edit, lexicon).alias("b"),
                          fingerprints.fingerprint(F.concat(F.upper("text"), F.lit("!")), lexicon).alias("same"))
-    rows = prints.select("*", fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).collect()
-    assert all(r.a == r.same and 0.4 < r.near < 1 for r in rows)
+    other = prints.select((F.col("doc_id") + 1).alias("doc_id"), F.col("a").alias("c"))
+    rows = prints.join(other, "doc_id", "left").select("*", fingerprints.likeness(F.col("a"), F.col("b")).alias("near"), fingerprints.likeness(
+        F.col("a"), F.coalesce("c", F.lit(""))).alias("far")).collect()
+    assert len(rows) == 200 and all(r.a == r.same and r.far < r.near < 1 for r in rows)
+    assert np.mean([r.near for r in rows]) > 0.3 and np.mean([r.far for r in rows]) < 0.03
     assert len({r.a for r in rows}) == len(rows)
     odd = spark.createDataFrame(ODD, DOCS).select(fingerprints.fingerprint(F.col("text"), []).alias("f")).collect()
     assert [r.f == "" for r in odd] == [True, True, True, False, False, False]
@@ -135,6 +147,14 @@ def test_licences_ignore_case_copyright_lines_and_spelling(spark):
     assert [r.doc_id for r in found if not r.licence and r.notices == ["MIT"]] == [2]
 
 
+def test_long_lines_of_digits_and_blank_lines(spark):
+    texts = ["1 0 " * 50_000, "\n" * 100_000, " - \n" * 50_000 + "Released under the MIT License.", "copyright " + "\n" * 50_000 + "1 - " * 50_000]
+    start = time.monotonic()
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), DOCS), spark.createDataFrame(licences.KNOWN, "licence string, text string"))
+    assert sorted((r.doc_id, r.notices) for r in found.collect()) == [(0, []), (1, []), (2, ["MIT"]), (3, [])]
+    assert time.monotonic() - start < 30
+
+
 def test_complete_licence_files_are_found(spark):
     texts = dict(reversed(licences.known_licences()))
     mit, apache = licences.KNOWN[0][1], texts["Apache-2.0"]

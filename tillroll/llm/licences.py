@@ -73,10 +73,11 @@ SPELLINGS = [("licence", "license"), ("sublicence", "sublicense"), ("non infring
 #: Words that follow "copyright" where a line within a licence starts with it.
 _WITHIN = ("holders?|notices?|and|laws?|owners?|ownership|lines?|disclaimer|permission|on|interests?|resulting|treaty|those|like|"
            "licen[cs]es?|if|is|are|also|statements?|patents?|or|of|in|to|for|doctrines|protection")
-_COPYRIGHT_LINE = (r"(?m)^\W*((copyright\W*)?(\(c\)|©|[0-9]{4})|copyright\W*yyyy|copyright by|all rights reserved"
+_COPYRIGHT_LINE = (r"(?m)^[^\w\n]*((copyright[^\w\n]*)?(\(c\)|©|[0-9]{4})|copyright[^\w\n]*yyyy|copyright by|all rights reserved"
                    rf"|copyright (?!({_WITHIN})\b)\p{{L}}).*$")
-_TITLE_LINE = (r"(?m)^[^\w\n]*(the )?((mit|isc|x11|expat|bsd|0bsd|free|zero|new|modified|revised|simplified|[0-9]|clause)[^\w\n]+)+licen[cs]e"
-               r"([^\w\n]+(mit|isc|x11|expat|bsd|0bsd))?[^\w\n]*$")
+# Possessive repetitions (++ and *+) keep the time linear and the stack flat, however long the line.
+_TITLE_LINE = (r"(?m)^[^\w\n]*+(the )?((mit|isc|x11|expat|bsd|0bsd|free|zero|new|modified|revised|simplified|[0-9]|clause)[^\w\n]++)++licen[cs]e"
+               r"([^\w\n]++(mit|isc|x11|expat|bsd|0bsd))?[^\w\n]*+$")
 
 
 def known_licences() -> list[tuple[str, str]]:
@@ -98,7 +99,7 @@ def canonical(text: Column) -> Column:
     """Lower-case words with single spaces, without copyright lines and short licences' titles, and with one spelling each; lines stay apart."""
     out = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _COPYRIGHT_LINE, "")
     out = F.regexp_replace(out, _TITLE_LINE, "")
-    out = F.trim(F.regexp_replace(F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " "), r" ?\n\s*", "\n"), F.lit(" \n"))
+    out = F.trim(F.regexp_replace(F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " "), r" ?\n\s*+", "\n"), F.lit(" \n"))
     for other, usual in SPELLINGS:
         out = F.replace(out, F.lit(other), F.lit(usual))
     return out

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import read_columns, stored
+from tillroll.llm.common import bound, read_columns, stored
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -32,6 +32,7 @@ KINDS = ("assign", "access", "hex", "random")
 FALSE_SHARE = 0.001
 #: Lengths at which a new class begins, and the width of a step of -log10 p.
 LENGTH_CLASSES, STEP = (20, 28, 40, 64, 128), 0.25
+_RUN = 256
 
 
 def _lengths(strings: Column) -> Column:
@@ -51,7 +52,15 @@ def match_spans(text: Column, pattern: str) -> Column:
         span = F.struct(begin.alias("start"), end.alias("end"), part["match"].alias("match"))
         return F.struct(end.alias("at"), F.concat(acc["out"], F.array(span)).alias("out"))
 
-    found = F.aggregate(F.filter(parts, lambda p: p["match"].isNotNull()), start, add, lambda acc: acc["out"])
+    def in_runs(found: Column) -> Column:
+        # Adding each find to a list of all would copy that list every time, so they are put together in runs.
+        def add_run(acc: Column, k: Column) -> Column:
+            run = F.aggregate(F.slice(found, k * _RUN + 1, _RUN), F.struct(acc["at"].alias("at"), none.alias("out")), add)
+            return bound(run, lambda r: F.struct(r["at"].alias("at"), F.concat(acc["out"], r["out"]).alias("out")))
+
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.size(found) / _RUN).cast("int")), start, add_run, lambda acc: acc["out"])
+
+    found = bound(F.filter(parts, lambda p: p["match"].isNotNull()), in_runs)
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
@@ -120,8 +129,10 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     base = F.concat(named("assign", F.filter(match_spans(text, ASSIGN), long_value)),
                     named("access", match_spans(text, ACCESS)), named("hex", match_spans(text, HEX)))
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    rows = rows.select("id", base.alias("base"), match_spans(text, UNBROKEN).alias("strings"))
-    apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    # Access keys and hexadecimal strings lie within an unbroken string; only assignments need their places compared.
+    assigned = F.filter("base", lambda b: b["kind"] == "assign")
+    apart = lambda s: ~s["match"].rlike(f"{ACCESS}|{HEX}") & ~F.exists("assigned", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    rows = rows.select("id", base.alias("base"), match_spans(text, UNBROKEN).alias("strings")).withColumn("assigned", assigned)
     scored = F.transform(F.filter("strings", apart), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), _length_class(s["end"] - s["start"]).alias("length_class"),
         randomness(s["match"]).alias("evidence")))
@@ -151,5 +162,6 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = scan_secrets(read_columns(spark, data_dir, "documents", "doc_id", "text"))
     told = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, KINDS), F.sha2(told(F.filter("spans", lambda s: s["kind"] != "random")), 256)
-                        .alias("base_sha256"), told(F.col("spans")).alias("spans"))
+    base = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *map(count, KINDS[:-1]), F.sha2(told(base), 256).alias("base_sha256"), told(F.col("spans")).alias("spans"),
+                        count(KINDS[-1]))

@@ -28,6 +28,8 @@ from tillroll.llm.common import read_columns, shared_path, stored
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_ID = "<urn:page:{}>"
 _CHUNK = 1 << 20
+#: Tasks that read archives side by side, at most.
+MOST_READERS = 10_000
 
 
 def _open_folder(path: str) -> tuple[fs.FileSystem, str]:
@@ -161,7 +163,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     schema = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
               "payload_digest string, payload binary")
-    return archives.repartition("path").mapInPandas(read, schema)
+    # A fixed count, as adaptive execution would merge the few short rows into one task.
+    return archives.repartition(min(max(archives.count(), 1), MOST_READERS)).mapInPandas(read, schema)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
