@@ -1,10 +1,12 @@
 """I-Match fingerprints: hashes of the terms that tell documents apart.
 
 Very common terms say nothing about a text, and very rare ones are mostly noise. The
-lexicon keeps the terms whose share of documents lies in a band between. It is
-divided at random into small subsets, and a fingerprint has one hash for each
-subset: of the text's distinct terms in it, sorted. An edit changes the hashes of
-a few subsets only, so the share of equal hashes tells how alike two texts are.
+lexicon keeps the terms whose share of documents lies in a band between. A few
+dozen random subsets are drawn from it, and a fingerprint has one hash for each
+subset: of the text's distinct terms in it, sorted. An edit leaves the hashes of
+some subsets as they are, so the share of equal hashes tells how alike two texts
+are. Subsets come in several sizes: a few terms of a short text are in a large
+one, and a few of a long text in a small one.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from tillroll.llm.common import bound, word_hashes
 
 #: Least and greatest share of documents that hold a term of the lexicon.
 RARE, COMMON = 0.005, 0.25
-#: Lexicon subsets, at most 256.
-SUBSETS = 192
+#: Lexicon subsets: so many, each with one term in so many. At most 256 in all.
+SUBSETS = ((32, 32), (32, 128), (16, 512))
 
 
 def fit_lexicon(docs: DataFrame, text_column: str = "text", rare: float = RARE, common: float = COMMON) -> list[int]:
@@ -38,7 +40,15 @@ def fingerprint(text: Column, lexicon: list[int]) -> Column:
     Equal texts have equal fingerprints. A text none of whose terms is in the
     lexicon is told by all its terms; a null or empty one has none.
     """
-    placed = lambda t: F.struct(F.pmod(F.xxhash64(t, F.lit(1)), F.lit(SUBSETS)).alias("subset"), t.alias("term"))
+    def placed(t: Column) -> Column:
+        """The subsets that have the term, one of each size at most."""
+        numbers, first = [], 0
+        for size, (count, share) in enumerate(SUBSETS):
+            number = F.pmod(F.xxhash64(t, F.lit(size)), F.lit(share))
+            numbers.append(F.when(number < count, F.struct((number + first).alias("subset"), t.alias("term"))))
+            first += count
+        return F.array_compact(F.array(*numbers))
+
     none = F.struct(F.lit(-1).cast("long").alias("subset"), F.lit(0).cast("long").alias("hash"),
                     F.array().cast("array<string>").alias("out"))
     # A leading 1 keeps the zeros of the subset's two and the hash's three hexadecimal digits.
@@ -53,7 +63,7 @@ def fingerprint(text: Column, lexicon: list[int]) -> Column:
     def told(terms: Column) -> Column:
         known = F.filter(terms, lambda t: t.isin(lexicon))
         chosen = bound(known, lambda k: F.when(F.size(k) > 0, k).otherwise(terms))
-        return F.aggregate(F.array_sort(F.transform(chosen, placed)), none, add, closed)
+        return F.aggregate(F.sort_array(F.flatten(F.transform(chosen, placed))), none, add, closed)
 
     return F.array_join(bound(F.array_distinct(word_hashes(text)), told), " ")
 
