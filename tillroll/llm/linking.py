@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import stored
+from tillroll.session import shuffle_partitions
 
 #: Items on one side of a block.
 BLOCK = 512
@@ -108,7 +109,9 @@ def links_in_clusters(members: DataFrame, matcher: Matcher, block: int = BLOCK)
         keys = rows.node.to_numpy()
         return pd.DataFrame({"node": keys, "n_links": found @ rows.copies.to_numpy(), "root": _roots(found, keys)})
 
-    return spread.groupBy("cluster", "i", "j").applyInPandas(compare, "node long, n_links long, root long")
+    # Dealt out by block: the join has left all blocks of a cluster in one place.
+    dealt = spread.repartition(shuffle_partitions(members.sparkSession), "cluster", "i", "j")
+    return dealt.groupBy("cluster", "i", "j").applyInPandas(compare, "node long, n_links long, root long")
 
 
 def label_rows(rows: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
