@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from tillroll.operators import baskets, churn, forecasting, metrics
+from tillroll.operators import baskets, churn, discounts, forecasting, metrics, pauses, unusual_days
 from tillroll.plans import customers, forecasts, reference_sql
 
 LINE = ("customer_id long, invoice string, stock_code string, invoice_date timestamp_ntz, quantity long, price double, loaded_at timestamp_ntz")
@@ -52,6 +52,36 @@ def test_segment_moves_equal_sql_and_add_up(spark, sf001, sf0001):
         assert_same(customers.segment_transitions(spark, folder), folder, reference_sql.SEGMENT_TRANSITIONS_SQL)
 
 
+@pytest.mark.parametrize("query, sql", [
+    (customers.return_after_silence, reference_sql.RETURN_AFTER_SILENCE_SQL), (customers.customer_discounts, reference_sql.CUSTOMER_DISCOUNTS_SQL),
+    (customers.unusual_revenue_days, reference_sql.UNUSUAL_REVENUE_DAYS_SQL)])
+def test_behaviour_reports_equal_sql(spark, sf001, sf0001, query, sql):
+    for folder in (sf001, sf0001):
+        assert_same(query(spark, folder), folder, sql)
+
+
+def test_pauses_by_hand(spark):
+    # Customer 1 returns after 2 and 3 days and then stays away for 6; customer 2 bought once, 1 day before the end.
+    tx = lines(spark, [(1, "a", "1", 0, 1), (1, "b", "1", 2, 1), (1, "c", "1", 5, 1), (2, "d", "1", 10, 1)])
+    found = [tuple(r)[:4] + (round(r.silent_pct, 6),) for r in pauses.return_after_silence(tx).orderBy("purchases", "days").collect()]
+    assert found == [("1-2", 1, 3, 0, 100.0), ("1-2", 2, 2, 1, 50.0), ("1-2", 3, 1, 1, 0.0), *[("3-5", d, 1, 0, 100.0) for d in range(1, 7)]]
+
+
+def test_unchanged_prices_are_no_discount(spark):
+    rows = [(c, f"{c}{d}", "1a" if d % 2 else "1A", d, 7) for c in (1, 2) for d in range(0, 90, 11)] + [(3, "x", "2", 5, 10), (4, "y", "2", 5, 10), (3, "z", "2", 6, 4)]
+    found = {r.customer_id: (r.full_spend, r.discount) for r in discounts.customer_discounts(lines(spark, rows)).collect()}
+    assert found == {1: (63.0, 0.0), 2: (63.0, 0.0), 3: (20.0, 6.0), 4: (10.0, 0.0)}
+
+
+def test_a_weekly_rhythm_is_not_unusual(spark):
+    rows = [(1, f"i{d}", "1", d, 100 if d % 7 else 900) for d in range(98) if d % 7 != 3]
+    assert unusual_days.unusual_revenue_days(lines(spark, rows)).count() == 0
+    planted = [r for r in rows if r[3] != 50] + [(1, "spike", "1", 40, 5000)]
+    found = unusual_days.unusual_revenue_days(lines(spark, planted)).orderBy("day").collect()
+    assert [(str(r.day), r.revenue, r.expected, r.top_invoice) for r in found] == [
+        ("2024-02-10", 5100.0, 100.0, "spike"), ("2024-02-20", 0.0, 100.0, None)]
+
+
 def test_snapshots_know_nothing_of_later_lines(spark):
     rng = random.Random(3)
     rows = [(c := rng.randint(1, 9), rng.choice([f"i{c}-{d // 30}", None]), str(rng.randint(1, 5)), d, rng.randint(1, 9)) for d in range(0, 400, 2)]

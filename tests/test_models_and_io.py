@@ -110,6 +110,12 @@ def test_export_records_keep_quoting_and_tokens(spark):
     assert [r["stock_code"] for r in clean] == ["A1"]
 
 
+def test_a_lone_carriage_return_is_text(spark):
+    body = 'Invoice,StockCode\r\n1,a\rb\r\n2,"c\r\nd\re"\n3,\r'  # made up for the test
+    rows = export_files.split_records(spark.createDataFrame([(1, body)], "export_id long, body string")).orderBy("record_no").collect()
+    assert [(r.record_no, r.invoice, r.stock_code) for r in rows] == [(1, "1", "a\rb"), (2, "2", "c\r\nd\re"), (3, "3", "\r")]
+
+
 def test_csv_file_reader_agrees_with_body_parser(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes(BODY.encode("utf-8"))

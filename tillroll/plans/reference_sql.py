@@ -31,7 +31,7 @@ clean AS (
 ),
 clean_lines AS (
   SELECT *, quantity * price AS total_price,
-         quantity * CAST(round(price * 1000000) AS BIGINT) AS micros
+         quantity * TRY_CAST(round(price * 1000000) AS BIGINT) AS micros
   FROM clean
 )"""
 
@@ -339,3 +339,61 @@ SELECT CAST(now.month AS DATE) AS refresh_date, coalesce(earlier.segment, 'New')
 FROM segmented now LEFT JOIN segmented earlier
   ON now.customer_id = earlier.customer_id AND earlier.month = now.month - INTERVAL 1 MONTH
 GROUP BY ALL"""
+
+RETURN_AFTER_SILENCE_SQL = "WITH" + CLEAN_LINES_CTE + """,
+times AS (
+  SELECT customer_id, invoice_date, row_number() OVER w AS number, lead(invoice_date) OVER w AS next
+  FROM (SELECT DISTINCT customer_id, invoice_date FROM clean_lines) WINDOW w AS (PARTITION BY customer_id ORDER BY invoice_date)
+),
+pauses AS (
+  SELECT CASE WHEN number <= 2 THEN '1-2' WHEN number <= 5 THEN '3-5' ELSE '6+' END AS purchases, next IS NOT NULL AS ended,
+         (epoch_us(coalesce(next, (SELECT max(invoice_date) + INTERVAL 1 DAY FROM clean_lines))) - epoch_us(invoice_date))
+           // 86400000000 AS length
+  FROM times
+),
+days AS (SELECT purchases, unnest(range(1, max(length) + 1)) AS days FROM pauses GROUP BY purchases),
+counted AS (
+  SELECT purchases, days, count(*) AS at_risk, count(*) FILTER (WHERE ended AND length = days) AS returned
+  FROM days JOIN pauses USING (purchases) WHERE length >= days GROUP BY ALL
+)
+SELECT purchases, CAST(days AS INT) AS days, at_risk, returned,
+       100 * product(1 - returned / at_risk) OVER (PARTITION BY purchases ORDER BY days) AS silent_pct
+FROM counted"""
+
+CUSTOMER_DISCOUNTS_SQL = "WITH" + CLEAN_LINES_CTE + """,
+lines AS (
+  SELECT customer_id, upper(stock_code) AS product, CAST(invoice_date AS DATE) AS day, quantity,
+         TRY_CAST(round(price * 1000000) AS BIGINT) AS price
+  FROM clean_lines WHERE regexp_matches(stock_code, '^[0-9]')
+),
+going AS (
+  SELECT d.product, d.day, quantile_disc(p.price, 0.5) AS going
+  FROM (SELECT DISTINCT product, day FROM lines) d JOIN lines p
+    ON p.product = d.product AND p.day BETWEEN d.day - 29 AND d.day GROUP BY ALL
+),
+sums AS (
+  SELECT customer_id, CAST(sum(quantity * going) AS BIGINT) AS full_micros,
+         CAST(sum(quantity * greatest(going - price, 0)) AS BIGINT) AS saved_micros
+  FROM lines JOIN going USING (product, day) GROUP BY customer_id
+)
+SELECT customer_id, """ + f"""{_half_even('full_micros', '10000')} / 100.0 AS full_spend,
+       {_half_even('saved_micros', '10000')} / 100.0 AS discount, 100.0 * saved_micros / full_micros AS discount_pct
+FROM sums"""
+
+UNUSUAL_REVENUE_DAYS_SQL = "WITH" + CLEAN_LINES_CTE + """,
+invoices AS (SELECT CAST(invoice_date AS DATE) AS day, invoice, sum(micros) AS micros FROM clean_lines GROUP BY ALL),
+days AS (
+  SELECT d.day, coalesce(sum(micros), 0) AS micros
+  FROM (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM invoices) d
+  LEFT JOIN invoices USING (day) GROUP BY d.day
+),
+compared AS (
+  SELECT a.day, any_value(a.micros) AS micros, median(b.micros) AS expected
+  FROM days a JOIN days b ON abs(a.day - b.day) IN (7, 14, 21, 28) GROUP BY a.day
+),
+top AS (
+  SELECT day, invoice, micros FROM invoices WHERE invoice IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY day ORDER BY micros DESC, invoice) = 1
+)
+SELECT c.day, c.micros / 1e6 AS revenue, c.expected / 1e6 AS expected, top.invoice AS top_invoice, top.micros / 1e6 AS top_invoice_revenue
+FROM compared c LEFT JOIN top USING (day) WHERE c.micros > 3 * expected OR 3 * c.micros < expected"""

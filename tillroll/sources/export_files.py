@@ -31,13 +31,15 @@ def split_records(exports: DataFrame) -> DataFrame:
 
     The header record is skipped, blank records are skipped, and a final line
     break starts no record. A record with fewer fields than the header gets
-    nulls for the missing ones; extra fields are ignored.
+    nulls for the missing ones; extra fields are ignored. Only LF and CRLF end a
+    record: a carriage return by itself is text.
     """
     width = len(LINE_FIELDS)
 
     def parse(batches):
         import csv
         import io
+        import re
 
         import pandas
 
@@ -47,6 +49,11 @@ def split_records(exports: DataFrame) -> DataFrame:
             for export_id, body in zip(pdf["export_id"], pdf["body"]):
                 if body is None:
                     continue
+                lone = None
+                if re.search("\r(?!\n)", body):
+                    # The reader would end a record there, so a character that the file lacks stands in for it.
+                    lone = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in body)
+                    body = re.sub("\r(?!\n)", lone, body)
                 reader = csv.reader(io.StringIO(body, newline=""), delimiter=",",
                                     quotechar='"', doublequote=True, strict=False)
                 record_no = 0
@@ -62,7 +69,7 @@ def split_records(exports: DataFrame) -> DataFrame:
                     out["export_id"].append(int(export_id))
                     out["record_no"].append(record_no)
                     for name, value in zip(LINE_FIELDS, fields):
-                        out[name].append(value)
+                        out[name].append(value.replace(lone, "\r") if lone and value else value)
             yield pandas.DataFrame(out)
 
     return exports.select("export_id", "body").mapInPandas(parse, _RECORD_SCHEMA)
