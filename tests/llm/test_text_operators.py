@@ -108,6 +108,19 @@ def test_word_baseline_matches_its_formula(spark):
     assert found[0].base_score == pytest.approx(part("a", "b", "b", "end")) and found[2].base_score == pytest.approx(part("end"))
 
 
+def test_every_document_is_scored_once(spark, tmp_path):
+    spark.createDataFrame(ODD, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = language_model.document_language_scores(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == [(0, 31), (1, 1), (2, 1), (2, 1), (4, 4), (5, 60_001)]
+
+
+def test_numbers_survive_packing():
+    column = lambda *pieces: pa.chunked_array([pa.array([language_model.pack_numbers(p) for p in pieces], pa.binary())])
+    x = np.array([0, 1, 2**48 - 1, 77], np.uint64)
+    assert language_model.unpack_numbers(column(x[:3], x[:0], x[3:]), np.uint64).tolist() == x.tolist()
+    assert language_model.unpack_numbers(column(), np.int32).tolist() == []
+
+
 def test_toxicity_learns_word_parts(spark):
     rng = np.random.default_rng(2)
     rows = []

@@ -76,6 +76,18 @@ def _sum_runs(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return found, np.bincount(at, n, len(found)).astype(np.int64), at
 
 
+def pack_numbers(x: np.ndarray) -> bytes:
+    """The numbers byte by byte: all first bytes, then all second ones. Sorted codes and small counts compress far better so."""
+    return np.ascontiguousarray(x.view(np.uint8).reshape(-1, x.itemsize).T).tobytes()
+
+
+def unpack_numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers of all packed pieces, in order."""
+    width = np.dtype(kind).itemsize
+    pieces = [np.frombuffer(x, np.uint8).reshape(width, -1).T for x in column.to_pylist()]
+    return np.ascontiguousarray(np.concatenate([np.zeros((0, width), np.uint8), *pieces])).view(kind).ravel()
+
+
 def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, size = [], 0
     for batch in batches:
@@ -108,14 +120,14 @@ def pack_parts(docs: DataFrame, training: Column, id_column: str = "doc_id", tex
             group = ((codes >> np.uint64(8) & np.uint64(255)) * np.uint64(31) + (codes >> np.uint64(16) & np.uint64(255))) % np.uint64(GROUPS)
             order = np.argsort(group, kind="stable")
             groups, starts = np.unique(group[order], return_index=True)
-            cut = lambda x: [piece.tobytes() for piece in np.split(x[order], starts[1:])] if len(x) else []
+            cut = lambda x: [pack_numbers(piece) for piece in np.split(x[order], starts[1:])] if len(x) else []
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
                 writer.write_table(table)
             none = [None] * len(groups)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k] * (len(groups) + 1), pa.int64()), pa.array([*groups.tolist(), None], pa.int32()), pa.array([*cut(codes), None], pa.binary()),
-                 pa.array([*cut(n), None], pa.binary()), pa.array([*none, sink.getvalue().to_pybytes()], pa.binary())],
+                 pa.array([*cut(n.astype(np.int32)), None], pa.binary()), pa.array([*none, sink.getvalue().to_pybytes()], pa.binary())],
                 ["part", "grp", "codes", "n", "docs"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
@@ -188,8 +200,7 @@ def branches(codes: np.ndarray, n: np.ndarray) -> Iterator[tuple[list[Level], li
 
 
 def _runs(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-    return _sum_runs(read("codes", np.uint64), read("n", np.int64))
+    return _sum_runs(unpack_numbers(table["codes"], np.uint64), unpack_numbers(table["n"], np.int32))
 
 
 def _branch_tops(table: pa.Table) -> pa.Table:
@@ -241,10 +252,10 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
         codes, n, at = _runs(table)
         log10 = run_log10(codes, n, shared.value).astype(np.float32)[at]
         ends = np.cumsum([len(x) // 8 for x in table["codes"].to_pylist()])[:-1]
-        return pa.table({"part": table["part"], "codes": table["codes"], "log10": pa.array([x.tobytes() for x in np.split(log10, ends)], pa.binary())})
+        return pa.table({"part": table["part"], "codes": table["codes"], "log10": pa.array([pack_numbers(x) for x in np.split(log10, ends)], pa.binary())})
 
     def score(texts: pa.Table, sent: pa.Table) -> pa.Table:
-        codes, log10 = (np.frombuffer(b"".join(sent[name].to_pylist()), kind) for name, kind in (("codes", np.uint64), ("log10", np.float32)))
+        codes, log10 = unpack_numbers(sent["codes"], np.uint64), unpack_numbers(sent["log10"], np.float32)
         order = np.argsort(codes)
         codes, log10, ids, scores, sizes = codes[order], log10[order].astype(float), [], [], []
         for batch in pa.ipc.open_stream(texts["docs"][0].as_buffer()):
@@ -291,8 +302,9 @@ def word_baseline(docs: DataFrame, training: Column, id_column: str = "doc_id",
 
 def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents by a model of nine tenths of them, with the word-frequency baseline."""
-    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
-    held_out = id_remainder("doc_id", 10) == 0
-    base = word_baseline(docs, ~held_out)
-    return (score_texts(docs, ~held_out).join(base, "doc_id")
+    # Every row has a number, as ids may be null or repeat.
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text").withColumn("row", F.monotonically_increasing_id())
+    held_out = F.coalesce(id_remainder("doc_id", 10) == 0, F.lit(False))
+    base = word_baseline(docs, ~held_out, "row")
+    return (docs.select("row", "doc_id").join(score_texts(docs, ~held_out, "row"), "row").join(base, "row")
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes"))
