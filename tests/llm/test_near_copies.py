@@ -86,6 +86,27 @@ def test_vectors_match_brute_force(spark):
     assert found == expected(rows, linked)
 
 
+def test_buckets_find_vectors_just_alike_enough():
+    rng = np.random.default_rng(2)
+    x, other = rng.normal(size=(2, 2000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    other -= (other * x).sum(axis=1, keepdims=True) * x
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    y = 0.98 * x + np.sqrt(1 - 0.98**2) * other
+    for vectors in (1000, 10**6, 10**9):
+        rotations = near_vectors.choose_rotations(vectors, 64)
+        a, b = (near_vectors.polytope_buckets(v, rotations + 2, rotations) for v in (x, y))
+        assert np.mean([bool(np.intersect1d(p, q).size) for p, q in zip(a, b, strict=True)]) > 0.995
+
+
+def test_unrelated_vectors_hardly_ever_share_a_bucket():
+    for vectors in (1000, 8000):
+        x = np.random.default_rng(3).normal(size=(vectors, 64))
+        rotations = near_vectors.choose_rotations(vectors, 64)
+        shared = np.unique(near_vectors.polytope_buckets(x, rotations + 2, rotations), return_counts=True)[1]
+        assert (shared - 1).sum() < 0.1 * vectors
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (91, 91)], "a long, b long")
     found = dict(connected_components(edges).collect())

@@ -2,13 +2,16 @@
 
 A pseudo-random rotation (three rounds of random signs and a fast Hadamard
 transform) turns the vector, and the axis nearest to the result is its hash
-(Andoni et al., 2015). Two rotations make one bucket. Beside its own bucket a
-vector also enters those of the second-nearest axes, so that few tables reach a
-high recall. All vectors that meet are compared exactly, in double precision.
+(Andoni et al., 2015). Several rotations make one bucket: their number grows with
+the logarithm of the vectors, so that unrelated vectors hardly ever meet, however
+many there are. Beside its own bucket a vector also enters those where one axis is
+the second-nearest instead, so that few tables reach a high recall. All vectors
+that meet are compared exactly, in double precision.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,16 +47,30 @@ def nearest_axes(x: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, n
     return axes[0], axes[1]
 
 
-def polytope_buckets(x: np.ndarray, tables: int) -> np.ndarray:
-    """Bucket numbers, three for each table, of the rows of ``x``."""
-    width = max(2, 1 << (x.shape[1] - 1).bit_length())
+def choose_rotations(vectors: int, width: int) -> int:
+    """Rotations in a bucket, so that chance puts far fewer than one other of ``vectors`` beside each."""
+    return 2 + math.ceil(math.log(max(1, vectors)) / math.log(2 * _padded(width)))
+
+
+def _padded(width: int) -> int:
+    return max(2, 1 << (width - 1).bit_length())
+
+
+def polytope_buckets(x: np.ndarray, tables: int, rotations: int) -> np.ndarray:
+    """Bucket numbers of the rows of ``x``, one and another ``rotations`` for each table."""
+    width = _padded(x.shape[1])
     x = np.pad(x, ((0, 0), (0, width - x.shape[1])))
     out = []
     for table in range(tables):
         rng = np.random.default_rng((table, width))
-        (a, a2), (b, b2) = nearest_axes(x, rng), nearest_axes(x, rng)
-        out += [(table * 2 * width + p) * 2 * width + q for p, q in ((a, b), (a2, b), (a, b2))]
-    return np.stack(out, axis=1).astype(np.int64)
+        factors = rng.integers(0, 2**63, rotations, np.uint64) * np.uint64(2) + np.uint64(1)
+        own, steps = np.full(len(x), table, np.uint64), []
+        for factor in factors:
+            first, second = (axis.astype(np.uint64) * factor for axis in nearest_axes(x, rng))
+            own += first
+            steps.append(second - first)
+        out += [own, *(own + step for step in steps)]
+    return np.stack(out, axis=1).view(np.int64)
 
 
 def _unit(vectors: list) -> np.ndarray:
@@ -67,7 +84,7 @@ def cosine_matcher(similarity: float):
 
 
 def link_near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
-                      label_column: str = "label", similarity: float = 0.98, tables: int = 8) -> DataFrame:
+                      label_column: str = "label", similarity: float = 0.98) -> DataFrame:
     """(id, n_links, component_id) for each row: vectors of one label with a cosine of ``similarity`` or more.
 
     A vector that is null, empty, zero or has a null or non-finite component links
@@ -83,11 +100,14 @@ def link_near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_colu
     nodes = (rows.where("node is not null").groupBy("node")
              .agg(F.count(F.lit(1)).alias("copies"), F.first("vector").alias("payload"), F.first("label").alias("label")))
     nodes = stored(nodes, "vector-nodes")
+    count, width = nodes.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("payload")), F.lit(1))).first()
+    rotations = choose_rotations(count, width)
+    tables = rotations + 2  # a bucket of more rotations is missed more often
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for _, part in rows.groupby(rows.payload.map(len)):
-                yield pd.DataFrame({"node": part.node, "own": [*polytope_buckets(_unit(list(part.payload)), tables)]})
+                yield pd.DataFrame({"node": part.node, "own": [*polytope_buckets(_unit(list(part.payload)), tables, rotations)]})
 
     own = nodes.select("node", "payload").mapInPandas(hashed, "node long, own array<long>")
     buckets = (own.join(nodes.select("node", "label", F.size("payload").alias("width")), "node")
