@@ -23,7 +23,8 @@ WEIGHTS, SHARE = (3, 1, 2), 1.5
 #: No document is taken more often than this.
 MOST = 2
 
-_SALTS = 64
+#: Equally long documents are dealt to this many groups at least, of about GROUP_ROWS each in a large table.
+LEAST_GROUPS, GROUP_ROWS = 64, 1 << 16
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE) -> DataFrame:
@@ -73,7 +74,7 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame, precision: float = 1e-6) -
         sums = stored(state.join(sums, "number"), "tilts")
         off = F.when(F.col("target") < F.col("most"), F.abs(F.col("words") / F.col("target") - 1)).otherwise(0.0)
         if (sums.agg(F.max(off)).first()[0] or 0.0) <= precision:
-            break
+            return state.select("number", "scale", "tilt")
         low = F.when(F.col("words") <= F.col("target"), F.col("tilt")).otherwise(F.col("low"))
         high = F.when(F.col("words") > F.col("target"), F.col("tilt")).otherwise(F.col("high"))
         step = F.when(F.col("slope") > 0, F.col("tilt") - F.col("words") / F.col("slope") * F.log(F.col("words") / F.col("target")))
@@ -81,7 +82,7 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame, precision: float = 1e-6) -
                  .select("number", "most", "target", "scale", "low", "high",
                          F.when((F.col("step") > F.col("low")) & (F.col("step") < F.col("high")), F.col("step"))
                          .otherwise((F.col("low") + F.col("high")) / 2).alias("tilt")))
-    return state.select("number", "scale", "tilt")
+    raise RuntimeError("the words taken of some source stay away from its target")
 
 
 def round_copies(rated: DataFrame) -> DataFrame:
@@ -118,8 +119,9 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     gives the same mix again.
     """
     rows = stored(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
-                              F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-                  .withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(_SALTS))), "sizes")
+                              F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                              F.xxhash64(id_column, text_column).alias("mark")), "sizes")
+    rows = rows.withColumn("salt", F.pmod("mark", F.lit(max(LEAST_GROUPS, rows.count() // GROUP_ROWS))))
     salted = rows.groupBy("source", "size", "salt").agg(F.count(F.lit(1)).alias("n"))
     targets = stored(source_targets(salted.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("source_size")),
                                     weights, share), "targets")
@@ -134,7 +136,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     turns = (salted.withColumn("before", F.sum("n").over(before) - F.col("n"))
              .join(copies.select("number", "size", F.col("n").alias("all"), "copies"), ["number", "size"])
              .join(targets.select("number", "source"), "number"))
-    place = F.col("before") + F.row_number().over(Window.partitionBy("d.source", "d.size", "d.salt").orderBy("id"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("d.source", "d.size", "d.salt").orderBy("id", "mark"))
     match = (F.col("d.source").eqNullSafe(F.col("t.source")) & (F.col("d.size") == F.col("t.size"))
              & (F.col("d.salt") == F.col("t.salt")))
     share_of = lambda at: F.floor(at * F.col("copies") / F.col("all"))
