@@ -1,5 +1,6 @@
 """Scans, fingerprints, scores and licences on small made-up rows."""
 
+import random
 import re
 import time
 from pathlib import Path
@@ -39,6 +40,21 @@ def test_a_hex_dump_is_scanned_in_passable_time(spark):
     assert time.monotonic() - start < 60
 
 
+def test_many_and_overlapping_spans_are_masked_as_in_python(spark):
+    rng = random.Random(8)
+    text = "".join(rng.choice("aé😀 b") for _ in range(9000))
+    spans = sorted((at, at + rng.randrange(1, 30)) for at in rng.sample(range(8900), 700))
+    expected, done = "", 0
+    for start, end in spans:
+        expected += text[done:start] + "[SECRET]" if start >= done else ""
+        done = max(done, end)
+    rows = spark.createDataFrame([(text, spans), (text, spans[:256]), ("plain", [])],
+                                 "text string, spans array<struct<start:long,end:long>>")
+    first, second, third = (r.t for r in rows.select(secret_scan.redact(F.col("text"), F.col("spans")).alias("t")).collect())
+    assert first == expected + text[done:] and third == "plain"
+    assert second.endswith(text[max(end for _, end in spans[:256]):]) and first.startswith(second[:1000])
+
+
 def test_random_strings_are_found_and_names_are_not(spark):
     # The first two are random strings made up for this test.
     texts = ["key ghpAb3dE5fGh1JkL9mNoPq7rStUvWx2z end", "key a8f3k2m9x7c4b1n6v5z0q3w8 end", "see internationalization_of_things",

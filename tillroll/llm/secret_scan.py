@@ -145,15 +145,25 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """The text with ``mark`` in place of every span; overlapping spans get one mark."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    def cut_run(acc: Column, k: Column) -> Column:
+        # Finding a place takes a walk from the start, so each run of spans gets its own section of the text.
+        run = F.slice(spans, k * _RUN + 1, _RUN)
+        section = F.substring(text, (acc["at"] + 1).cast("int"),
+                              (F.array_max(F.transform(run, lambda s: s["end"])) - acc["at"]).cast("int"))
+
+        def cut_section(section: Column) -> Column:
+            def cut(done: Column, span: Column) -> Column:
+                kept = F.substring(section, (done["at"] - acc["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
+                return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(
+                    span["start"] >= done["at"], F.concat(done["out"], kept, F.lit(mark))).otherwise(done["out"]).alias("out"))
 
-    def cut(acc: Column, span: Column) -> Column:
-        fresh = span["start"] >= acc["at"]
-        kept = F.substring(text, (acc["at"] + 1).cast("int"), (span["start"] - acc["at"]).cast("int"))
-        return F.struct(F.greatest(acc["at"], span["end"]).alias("at"),
-                        F.when(fresh, F.concat(acc["out"], kept, F.lit(mark))).otherwise(acc["out"]).alias("out"))
+            return F.aggregate(run, F.struct(acc["at"].alias("at"), F.lit("").alias("out")), cut)
 
-    return F.aggregate(spans, start, cut, lambda acc: F.concat(
+        return bound(bound(section, cut_section), lambda r: F.struct(r["at"].alias("at"), F.concat(acc["out"], r["out"]).alias("out")))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    runs = F.filter(F.sequence(F.lit(0), F.floor(F.size(spans) / _RUN).cast("int")), lambda k: k * _RUN < F.size(spans))
+    return F.aggregate(runs, start, cut_run, lambda acc: F.concat(
         acc["out"], F.substring(text, (acc["at"] + 1).cast("int"), F.length(text))))
 
 
