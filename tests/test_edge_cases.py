@@ -1,6 +1,7 @@
 """Hand-made inputs for the semantics that the shop's tables cannot expose."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,6 +165,21 @@ def test_auc_is_null_for_one_class(spark):
     assert metrics.roc_auc(df).first()["roc_auc"] is None
 
 
+def test_roc_auc_over_many_ranges_matches_all_pairs(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice((None, *map(float, range(60)))), rng.choice((0, 0, 1))) for _ in range(400)]
+    df = spark.createDataFrame(rows, "churn_probability double, churned int")
+    value = lambda s: -1 if s is None else s
+    pairs = [(value(a), value(b)) for a, x in rows if x == 1 for b, y in rows if y == 0]
+    expected = sum((a > b) + (a == b) / 2 for a, b in pairs) / len(pairs)
+    assert metrics.roc_auc(df).first()["roc_auc"] == pytest.approx(expected, abs=1e-12)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps the ranges apart
+    try:
+        assert metrics.roc_auc(df).first()["roc_auc"] == pytest.approx(expected, abs=1e-12)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_split_quota_sizes():
     q = split_quotas({0: 2000, 1: 3878})
     assert sum(q.values()) == 1176

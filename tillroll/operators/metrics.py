@@ -1,17 +1,18 @@
 """Classification quality of churn scores: accuracy, F1, exact and sketched ROC AUC, report.
 
-The exact ROC AUC is the Mann-Whitney statistic with ties counting half. It
-needs every row's global rank by score, which comes from the distributed exact
-rank (no single-task sort); ties share the mid-rank of their score group.
+The exact ROC AUC is the Mann-Whitney statistic with ties counting half. Rows are
+first counted by score and class, so only distinct scores are sorted, in ranges side
+by side; each range then adds one row to the result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.ranking import global_rank
-
 
 def _ratio(num: Column, den: Column) -> Column:
     """num / den, with 0/0 (or any zero denominator) giving 0."""
@@ -29,36 +30,45 @@ def confusion_counts(df: DataFrame, label: str = "churned",
         F.count_if((y == 0) & (p == 0)).alias("tn"))
 
 
-def roc_auc(df: DataFrame, label: str = "churned", score: str = "churn_probability",
-            key: str = "customer_id") -> DataFrame:
+def _wins_in_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of one range of scores in ascending order: its rows by class, and the pairs within it that are in order."""
+    place, pos, neg, wins = None, 0, 0, 0.0
+    for rows in batches:
+        if len(rows):
+            below = neg + rows.neg.cumsum() - rows.neg / 2
+            wins += float((rows.pos * below).sum())
+            place, pos, neg = int(rows.place.iat[0]), pos + int(rows.pos.sum()), neg + int(rows.neg.sum())
+    if place is not None:
+        yield pd.DataFrame({"place": [place], "pos": [float(pos)], "neg": [float(neg)], "wins": [wins]})
+
+
+def roc_auc(df: DataFrame, label: str = "churned", score: str = "churn_probability") -> DataFrame:
     """Exact ROC AUC: P(score of a random positive > a random negative), ties half.
 
-    One row ``roc_auc``; null when a class is empty.
+    One row ``roc_auc``; null when a class is empty. A null score is below all
+    others, and any label but 1 is negative.
     """
-    base = df.select(F.col(score).cast("double").alias("_s"),
-                     F.col(label).cast("int").alias("_y"), F.col(key).alias("_k"))
-    ranked = global_rank(base, ["_s", "_k"], "_r")
-    per_score = ranked.groupBy("_s").agg(
-        F.min("_r").alias("lo"), F.max("_r").alias("hi"),
-        F.count_if(F.col("_y") == 1).alias("pos"), F.count(F.lit(1)).alias("cnt"))
-    totals = per_score.agg(
-        F.sum(F.col("pos") * (F.col("lo") + F.col("hi")).cast("double") / F.lit(2.0))
-        .alias("rank_sum"),
-        F.sum("pos").cast("double").alias("P"),
-        (F.sum("cnt") - F.sum("pos")).cast("double").alias("Q"))
-    auc = F.when((F.col("P") > 0) & (F.col("Q") > 0),
-                 (F.col("rank_sum") - F.col("P") * (F.col("P") + 1) / 2)
-                 / (F.col("P") * F.col("Q")))
-    return totals.select(auc.alias("roc_auc"))
+    positive = F.coalesce(F.col(label).cast("int") == 1, F.lit(False))
+    counts = df.groupBy(F.col(score).cast("double").alias("score")).agg(
+        F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg"))
+    ranges = (counts.repartitionByRange("score").sortWithinPartitions("score")
+              .select(F.spark_partition_id().alias("place"), "pos", "neg")
+              .mapInPandas(_wins_in_range, "place int, pos double, neg double, wins double"))
+    start = F.struct(*(F.lit(0.0).alias(name) for name in ("pos", "neg", "wins")))
+    total = F.aggregate(F.array_sort(F.collect_list(F.struct("place", "pos", "neg", "wins"))), start, lambda acc, part: F.struct(
+        (acc["pos"] + part["pos"]).alias("pos"), (acc["neg"] + part["neg"]).alias("neg"),
+        (acc["wins"] + part["wins"] + part["pos"] * acc["neg"]).alias("wins")))
+    pairs = F.col("total.pos") * F.col("total.neg")
+    return ranges.agg(total.alias("total")).select(F.when(pairs > 0, F.col("total.wins") / pairs).alias("roc_auc"))
 
 
 def churn_metrics(df: DataFrame, label: str = "churned", prediction: str = "prediction",
-                  score: str = "churn_probability", key: str = "customer_id") -> DataFrame:
+                  score: str = "churn_probability") -> DataFrame:
     """One row: accuracy, F1 of class 1 and exact ROC AUC."""
     c = confusion_counts(df, label, prediction)
     acc = _ratio(F.col("tp") + F.col("tn"), F.col("n"))
     f1 = _ratio(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn"))
-    auc = roc_auc(df, label, score, key)
+    auc = roc_auc(df, label, score)
     return c.select(acc.alias("accuracy"), f1.alias("f1"), auc.scalar().alias("roc_auc"))
 
 
