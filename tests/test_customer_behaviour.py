@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 from math import sqrt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,12 @@ def test_a_long_invoice_is_paired_in_parts(spark):
     assert len(pairs) == 300 * 299 // 2 and {r.shared for r in pairs} == {1} and all(r.product < r.other for r in pairs)
 
 
+def test_only_the_best_products_of_a_block_leave_a_task():
+    customers = pa.table({"customer_id": [1, 2], "products": [["1", "2"], ["9"]]})
+    similar = pa.table({"product": ["1", "1", "2", "2", "1"], "other": ["3", "4", "5", "3", "2"], "similarity": [0.5, 0.25, 0.25, 0.5, 1.0]})
+    assert baskets._best_of_block(2)(customers, similar).to_pydict() == {"customer_id": [1, 1], "product": ["3", "4"], "score": [1.0, 0.25]}
+
+
 def test_segment_moves_equal_sql_and_add_up(spark, sf001, sf0001):
     for folder in (sf001, sf0001):
         assert_same(customers.segment_transitions(spark, folder), folder, reference_sql.SEGMENT_TRANSITIONS_SQL)
