@@ -7,18 +7,17 @@ resumes where it stopped: the file source records which files each
 micro-batch took, and the sinks are either Spark's exactly-once file sink or
 versioned tables written idempotently per batch id (``tillroll.streaming.versioned``).
 
-Repeated lines are dropped with streaming de-duplication keyed on every parsed
-column. Copies of a line share ``loaded_at``, so a watermark on ``loaded_at``
-bounds the de-duplication state to a short window without ever treating a
-line as late: ``invoice_date`` may lag by weeks, and late lines are counted at
-their sale time.
+Repeated lines are dropped by comparing a micro-batch with the lines kept from
+earlier ones. Copies of a line share ``loaded_at``, so only kept lines loaded in the
+batch's own span of time are read: with lines landing in order that is next to nothing,
+and a file that lands late is still compared with all it could repeat. No line is ever
+too late: ``invoice_date`` may lag by weeks, and counts at the sale time.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,16 +44,25 @@ def raw_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
 
 
 def clean_line_stream(raw: DataFrame) -> DataFrame:
-    """The cleaning rules on a stream; a repeated line is dropped across batches too.
-
-    There is no watermark: a file that lands late loses no lines, and a copy is found
-    however late it comes. The state therefore holds every distinct line; use the
-    RocksDB state store for long histories.
-    """
+    """The cleaning rules for single lines on a stream; ``keep_new_lines`` drops the repeated ones."""
     parsed = cleaning.parse_lines(raw)
     kept = cleaning.drop_non_positive(cleaning.drop_missing_customer(
         cleaning.drop_cancellations(parsed)))
-    return cleaning.add_total_price(kept.dropDuplicates(cleaning.PARSED_COLUMNS))
+    return cleaning.add_total_price(kept)
+
+
+def keep_new_lines(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
+    """Append the batch's distinct lines that no earlier batch brought to ``table``, and return them as stored."""
+    span = batch.agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")).first()
+    new = batch.dropDuplicates(cleaning.PARSED_COLUMNS)
+    earlier = versioned.read_batches(batch.sparkSession, table, before=batch_id)
+    if earlier is not None:
+        first, last = (F.lit(None if t is None else str(t)).cast("timestamp_ntz") for t in span)
+        earlier = earlier.where(F.col("loaded_at").between(first, last) | F.col("loaded_at").isNull())
+        if not earlier.isEmpty():
+            n, e = new.alias("n"), earlier.alias("e")
+            new = n.join(e, [F.col(f"n.{c}").eqNullSafe(F.col(f"e.{c}")) for c in cleaning.PARSED_COLUMNS], "left_anti")
+    return versioned.append_batch(new.select(*cleaning.CLEAN_COLUMNS), table, batch_id)
 
 
 def _run(query) -> None:
@@ -67,19 +75,25 @@ def stream_clean_lines(spark: SparkSession, paths: StreamPaths, clean_table: str
                        max_files_per_trigger: int = 1) -> None:
     """Append newly landed clean lines to ``clean_table`` until the landing folder is drained.
 
-    The Parquet file sink commits each micro-batch exactly once; a restart with
-    the same checkpoint continues after the last committed batch.
+    A micro-batch that runs again replaces its own lines, and readers see whole batches only,
+    so a restart with the same checkpoint neither loses nor repeats lines.
     """
     clean = clean_line_stream(raw_line_stream(spark, paths.landing, max_files_per_trigger))
-    query = (clean.writeStream.format("parquet").outputMode("append")
-             .option("path", clean_table)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        keep_new_lines(batch, batch_id, clean_table)
+
+    query = (clean.writeStream.foreachBatch(append)
              .option("checkpointLocation", paths.checkpoint)
              .trigger(availableNow=True).start())
     _run(query)
 
 
 def read_clean_table(spark: SparkSession, clean_table: str) -> DataFrame:
-    return spark.read.parquet(clean_table).select(*cleaning.CLEAN_COLUMNS)
+    lines = versioned.read_batches(spark, clean_table)
+    if lines is None:
+        lines = clean_line_stream(spark.createDataFrame([], RAW_LINE_SCHEMA))
+    return lines.select(*cleaning.CLEAN_COLUMNS)
 
 
 def stream_daily_revenue(spark: SparkSession, paths: StreamPaths, revenue_table: str,
@@ -88,13 +102,14 @@ def stream_daily_revenue(spark: SparkSession, paths: StreamPaths, revenue_table:
 
     Each micro-batch sums its new distinct clean lines per day exactly (micro-
     pounds) and adds them to the previous committed version. The table has one
-    row per trading day, so each version is small.
+    row per trading day, so each version is small; the lines are kept beside it.
     """
     clean = clean_line_stream(raw_line_stream(spark, paths.landing, max_files_per_trigger))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        added = batch.groupBy(F.to_date("invoice_date").alias("day")).agg(
+        new = keep_new_lines(batch, batch_id, f"{revenue_table}/lines")
+        added = new.groupBy(F.to_date("invoice_date").alias("day")).agg(
             F.sum(line_total_micros(F.col("quantity"), F.col("price"))).alias("micros"))
         previous = versioned.read_latest(s, revenue_table, before=batch_id)
         if previous is not None:
@@ -115,18 +130,6 @@ def read_daily_revenue(spark: SparkSession, revenue_table: str) -> DataFrame:
     return current.select("day", micros_to_double(F.col("micros")).alias("revenue"))
 
 
-# Stored pairs are split into this many buckets by a hash of customer_id, so a
-# batch reads only the buckets of the customers it holds.
-PAIR_BUCKETS = 64
-
-
-_PAIR_SCHEMA = "customer_id bigint, kind string, value string, batch_id bigint, bucket int"
-
-
-def _bucket():
-    return F.pmod(F.xxhash64("customer_id"), F.lit(PAIR_BUCKETS)).cast("int")
-
-
 # Kinds of distinct (customer, value) pairs behind the three distinct counts.
 _PAIR_KINDS = {"invoice": "frequency", "stock_code": "unique_products",
                "country": "unique_countries"}
@@ -179,39 +182,24 @@ def stream_customer_features(spark: SparkSession, paths: StreamPaths, partials_t
     from the partials - recency, scores and labels depend on every customer and
     on the latest sale, so rows of customers without new lines may change - and
     the changed rows are upserted and appended to ``changes_table``, a change
-    feed for re-scoring. Stored pairs are bucketed by customer, and a batch
-    compares its pairs only with the stored pairs of its own customers. A replayed batch rewrites its own outputs from the
+    feed for re-scoring. A batch compares its pairs only with the stored pairs of
+    its own customers. A replayed batch rewrites its own outputs from the
     state committed before it, so restarts neither lose nor double-count lines.
     """
     clean = clean_line_stream(raw_line_stream(spark, paths.landing, max_files_per_trigger))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        batch = batch.persist()
-        try:
-            pairs = _batch_pairs(batch).withColumn("bucket", _bucket())
-            try:
-                seen = (s.read.schema(_PAIR_SCHEMA).parquet(pairs_table)
-                        .where(F.col("batch_id") < batch_id))
-            except AnalysisException:
-                seen = None
-            if seen is not None:
-                # Earlier pairs of this batch's customers only: a semi join on the
-                # bucket partition column (prunable) and the customer, which adaptive
-                # execution broadcasts while the batch's customer list is small.
-                keys = pairs.select("bucket", "customer_id").distinct()
-                relevant = seen.join(keys, ["bucket", "customer_id"], "left_semi")
-                pairs = pairs.join(relevant.select("bucket", "customer_id", "kind", "value"),
-                                   ["bucket", "customer_id", "kind", "value"], "left_anti")
-            (pairs.write.mode("overwrite").partitionBy("bucket")
-             .parquet(f"{pairs_table}/batch_id={batch_id}"))
-            new_pairs = (s.read.schema(_PAIR_SCHEMA).parquet(pairs_table)
-                         .where(F.col("batch_id") == batch_id))
-            previous_partials = versioned.read_latest(s, partials_table, before=batch_id)
-            partials = _merge_partials(previous_partials, batch, new_pairs)
-            versioned.commit_version(partials, partials_table, batch_id)
-        finally:
-            batch.unpersist()
+        new = keep_new_lines(batch, batch_id, f"{partials_table}/lines")
+        pairs = _batch_pairs(new)
+        seen = versioned.read_batches(s, pairs_table, before=batch_id)
+        if seen is not None:
+            # Adaptive execution broadcasts the batch's customers while they are few.
+            relevant = seen.join(new.select("customer_id").distinct(), "customer_id", "left_semi")
+            pairs = pairs.join(relevant, ["customer_id", "kind", "value"], "left_anti")
+        new_pairs = versioned.append_batch(pairs, pairs_table, batch_id)
+        previous_partials = versioned.read_latest(s, partials_table, before=batch_id)
+        versioned.commit_version(_merge_partials(previous_partials, new, new_pairs), partials_table, batch_id)
         try:
             fresh = features_from_aggregates(
                 versioned.read_latest(s, partials_table, before=batch_id + 1))

@@ -5,6 +5,9 @@ update therefore writes a whole new version under ``<table>/v/<batch id>``,
 computed from the newest version committed *before* that batch, and only then
 appends the batch id to ``<table>/_commits``. Running a batch twice rewrites
 the same version from the same input; readers only see committed versions.
+
+A table that only grows holds just the new rows of each batch in its folder, and is read
+as all committed batches together.
 """
 
 from __future__ import annotations
@@ -45,6 +48,18 @@ def commit_version(df: DataFrame, table: str, version: int) -> None:
         "append").parquet(f"{table}/_commits")
 
 
+def append_batch(df: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Write the rows that a micro-batch adds to ``table``, in place of an earlier attempt's, and return them as stored."""
+    commit_version(df, table, batch_id)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{table}/v/{batch_id}")
+
+
+def read_batches(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """The rows of all committed batches (optionally those before ``before``), or None."""
+    paths = [f"{table}/v/{v}" for v in _commits(spark, table) if before is None or v < before]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def publish(df: DataFrame, table: str) -> str:
     """Make ``df`` the current version of ``table`` and return its path.
 
