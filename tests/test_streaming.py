@@ -48,3 +48,13 @@ def test_clean_and_revenue_streams_match_batch_after_restart(spark, tmp_path):
     got_rev = sorted(tuple(r) for r in lines.read_daily_revenue(
         spark, str(tmp_path / "revenue")).collect())
     assert got_rev == want_rev
+
+
+def test_streams_hold_no_lines_in_memory(spark, tmp_path):
+    # A copy that lands in a later file is found in the stored lines; a streaming state would hold every line in memory.
+    paths = lines.StreamPaths(str(tmp_path / "landing"), str(tmp_path / "checkpoint"))
+    for batch in (FIRST, SECOND, FIRST):
+        _land(spark, batch, paths.landing)
+    lines.stream_daily_revenue(spark, paths, str(tmp_path / "revenue"))
+    assert not (tmp_path / "checkpoint" / "state").exists()
+    assert {str(r.day): r.revenue for r in lines.read_daily_revenue(spark, str(tmp_path / "revenue")).collect()} == {"2025-02-28": 16.5, "2025-01-20": 1.25}
