@@ -1,11 +1,15 @@
 """Physical plans keep the properties that matter at scale."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
-from tillroll.operators import cleaning, features, reports
+from pyspark.sql import functions as F
+
+from tillroll.operators import attribution, cleaning, features, reports
 from tillroll.plans import cleaning as pc
 from tillroll.plans import features as pf
+from tillroll.sources.tables import RAW_LINE_SCHEMA
 
 
 def plan(df):
@@ -37,3 +41,15 @@ def test_ranked_outputs_use_no_single_task_window(spark, sf0001):
                               "'Medium' AS churn_risk")
     assert "Window" not in plan(reports.segment_customer_list(scored))
     assert "Window" not in plan(pf.frequency_spend_ranks(spark, sf0001))
+
+
+def test_lines_of_an_invoice_stay_together_after_cleaning(spark):
+    text = plan(cleaning.clean_transactions(spark.createDataFrame([], RAW_LINE_SCHEMA)))
+    assert re.findall(r"hashpartitioning\((\w+)#\w+, (\w+)#\w+, \d+\)", text) == [("customer_id", "invoice")]
+    assert text.count("hashpartitioning") == 1
+
+
+def test_explanations_are_dealt_over_all_tasks(spark):
+    rows = spark.range(100).select(F.col("id").alias("customer_id"), F.lit(1.0).alias("a")).coalesce(1)
+    found = attribution.churn_attributions(spark, None, rows, inputs=["a"], explainer=lambda x: (x, 0.5))
+    assert found.count() == 100 and found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
