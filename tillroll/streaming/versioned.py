@@ -7,7 +7,7 @@ appends the batch id to ``<table>/_commits``. Running a batch twice rewrites
 the same version from the same input; readers only see committed versions.
 
 A table that only grows holds just the new rows of each batch in its folder, and is read
-as all committed batches together.
+as all committed batches together. Other readers can open it as a plain Parquet folder.
 """
 
 from __future__ import annotations
@@ -42,21 +42,26 @@ def read_latest(spark: SparkSession, table: str, before: int | None = None) -> D
 
 def commit_version(df: DataFrame, table: str, version: int) -> None:
     """Write ``df`` as ``version`` (replacing a partial earlier attempt) and commit it."""
-    spark = df.sparkSession
     df.write.mode("overwrite").parquet(f"{table}/v/{version}")
+    _commit(df.sparkSession, table, version)
+
+
+def _commit(spark: SparkSession, table: str, version: int) -> None:
     spark.range(1).select(F.lit(version).cast("bigint").alias("version")).write.mode(
         "append").parquet(f"{table}/_commits")
 
 
 def append_batch(df: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Write the rows that a micro-batch adds to ``table``, in place of an earlier attempt's, and return them as stored."""
-    commit_version(df, table, batch_id)
-    return df.sparkSession.read.schema(df.schema).parquet(f"{table}/v/{batch_id}")
+    path = f"{table}/batch_id={batch_id}"
+    df.write.mode("overwrite").parquet(path)
+    _commit(df.sparkSession, table, batch_id)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_batches(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
     """The rows of all committed batches (optionally those before ``before``), or None."""
-    paths = [f"{table}/v/{v}" for v in _commits(spark, table) if before is None or v < before]
+    paths = [f"{table}/batch_id={v}" for v in _commits(spark, table) if before is None or v < before]
     return spark.read.parquet(*paths) if paths else None
 
 
