@@ -10,7 +10,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from tillroll.operators import attribution, reports, segmentation
+from tillroll.operators import attribution, churn, reports, segmentation
 from tillroll.sources import export_files
 from tillroll.streaming import versioned
 
@@ -61,6 +61,17 @@ def _brute_force_shapley(trees, weights, x):
     return phi, value(set())
 
 
+def test_boosting_stores_no_node_ids_and_learns_the_same_trees(spark):
+    rng = random.Random(3)
+    rows = [(i, *(rng.random() for _ in churn.CHURN_FEATURES)) for i in range(300)]
+    train = spark.createDataFrame([(*r, int(r[1] + r[2] > 1)) for r in rows], ["customer_id", *churn.CHURN_FEATURES, "churned"])
+    model = churn.fit_churn_model(train, rows=300, maxIter=4)
+    assert not model.getCacheNodeIds()
+    vectors = churn.assemble(train).select("features", F.col("churned").cast("double").alias("label")).repartition(1)
+    stored = GBTClassifier(cacheNodeIds=True, **{**churn.GBT_PARAMS, "maxIter": 4}).fit(vectors)
+    assert [t.toDebugString.split("\n", 1)[1] for t in model.trees] == [t.toDebugString.split("\n", 1)[1] for t in stored.trees]
+
+
 def test_tree_attributions_equal_brute_force(spark, tmp_path):
     rng = random.Random(3)
     rows = []
