@@ -33,6 +33,15 @@ def test_kmeans_recovers_planted_clusters(spark):
         assert math.dist(means[k], centre) < 1e-6
 
 
+def test_kmeans_starts_get_vectors_that_mllib_keeps_decoded(spark, monkeypatch):
+    # MLlib keeps its own decoded copy only of a table that is not cached; a cached one is decoded again in every round.
+    levels, fit = [], segmentation._fit_one
+    monkeypatch.setattr(segmentation, "_fit_one", lambda vectors, *a: levels.append(vectors.storageLevel) or fit(vectors, *a))
+    z = spark.createDataFrame([(float(i % 2), float(i % 3), float(i)) for i in range(40)], "z_recency double, z_frequency double, z_monetary double")
+    assert segmentation.fit_kmeans_multi(z, ks=(2,), n_init=2)[2].k == 2
+    assert len(levels) == 2 and not any(level.useMemory or level.useDisk for level in levels)
+
+
 def _brute_force_shapley(trees, weights, x):
     """Exact Shapley values of the path-dependent conditional expectation (log-odds)."""
     n = len(x)
