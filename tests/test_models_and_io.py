@@ -81,6 +81,10 @@ def test_boosting_stores_no_node_ids_and_learns_the_same_trees(spark):
     assert [t.toDebugString.split("\n", 1)[1] for t in model.trees] == [t.toDebugString.split("\n", 1)[1] for t in stored.trees]
 
 
+def test_boosting_uses_free_cores_before_tasks_grow(spark):
+    assert [churn.training_partitions(spark, n) for n in (0, 1_000, 136_000, 400_000, 10_000_000)] == [1, 1, 6, 8, 8]
+
+
 def test_tree_attributions_equal_brute_force(spark, tmp_path):
     rng = random.Random(3)
     rows = []
