@@ -3,9 +3,12 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from tillroll.functions.text import parse_invoice_date
 from tillroll.operators import attribution, cleaning, features, reports
 from tillroll.plans import cleaning as pc
 from tillroll.plans import features as pf
@@ -53,3 +56,16 @@ def test_explanations_are_dealt_over_all_tasks(spark):
     rows = spark.range(100).select(F.col("id").alias("customer_id"), F.lit(1.0).alias("a")).coalesce(1)
     found = attribution.churn_attributions(spark, None, rows, inputs=["a"], explainer=lambda x: (x, 0.5))
     assert found.count() == 100 and found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_sale_time_is_matched_once(spark):
+    text = plan(cleaning.parse_lines(spark.createDataFrame([], RAW_LINE_SCHEMA).repartition(1)))
+    assert text.upper().count("RLIKE") == 1
+
+
+def test_sale_times_parse_strictly(spark):
+    texts = spark.createDataFrame([("2011-12-09 12:50:00",), (None,)], "t string")
+    assert [r[0] for r in texts.select(parse_invoice_date(F.col("t"))).collect()] == [datetime(2011, 12, 9, 12, 50), None]
+    for wrong in ("2011-12-09", "2011-12-09T12:50:00", "2011-02-30 12:50:00", ""):
+        with pytest.raises(Exception, match="does not parse"):
+            texts.select(parse_invoice_date(F.lit(wrong))).collect()
